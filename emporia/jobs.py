@@ -12,7 +12,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.plans import olap, star_a
+from emporia.plans import olap, star_a, star_b, warehouse
+from emporia.session import scratch_path
 from emporia.sources.tables import read_raw_extract
 
 # ------------------------------------------------------------ sales-only star
@@ -85,3 +86,108 @@ def sales_by_category_from_fact(spark: SparkSession, tables_dir: str, anchor: da
 def top_countries(spark: SparkSession, tables_dir: str, n: int = 12, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
     star = _analysis_star(spark, tables_dir, anchor)
     return olap.top_countries(star.fact, n)
+
+
+def star_a_etl(
+    spark: SparkSession, tables_dir: str, root: str | None = None, anchor: datetime = star_a.DEFAULT_ANCHOR
+) -> DataFrame:
+    """Load and store the whole sales-only star; one row of counts.
+
+    Without ``root`` the star goes to a fresh folder under the shared
+    checkpoint folder.
+    """
+    root = root or scratch_path(spark, "sales-star")
+    return warehouse.load_sales_star(read_raw_extract(spark, tables_dir), root, anchor)
+
+
+def _stored_sales_star(spark: SparkSession, tables_dir: str, root: str | None) -> dict:
+    if root is None:
+        root = scratch_path(spark, "sales-star")
+        warehouse.load_sales_star(read_raw_extract(spark, tables_dir), root)
+    return warehouse.read_sales_star(spark, root)
+
+
+def star_a_key_coverage(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Orphaned foreign keys of the stored sales-only star (loading one when no root is given)."""
+    return warehouse.sales_star_key_coverage(_stored_sales_star(spark, tables_dir, root))
+
+
+def olap_sanity_checks(
+    spark: SparkSession, tables_dir: str, root: str | None = None, country: str = "Veloria"
+) -> DataFrame:
+    return warehouse.sales_star_sanity_checks(spark, _stored_sales_star(spark, tables_dir, root), country)
+
+
+def olap_report(spark: SparkSession, tables_dir: str, root: str | None = None, country: str = "Veloria") -> DataFrame:
+    """The OLAP analysis over a stored sales-only star, one summary row per step."""
+    return warehouse.sales_star_report(spark, _stored_sales_star(spark, tables_dir, root), country)
+
+
+# --------------------------------------------------------- returns-aware star
+
+
+def star_b_clean_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Cleaned lines of the returns-aware warehouse; quarantined lines are written aside first."""
+    raw = read_raw_extract(spark, tables_dir)
+    target = quarantine_dir or scratch_path(spark, "returns-quarantine")
+    star_b.quarantined_returns_lines(raw).write.mode("overwrite").parquet(target)
+    return star_b.clean_returns_lines(raw)
+
+
+def _returns_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star_b.clean_returns_lines(read_raw_extract(spark, tables_dir))
+
+
+def star_b_date_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star_b.date_dimension(_returns_lines(spark, tables_dir))
+
+
+def star_b_geography_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star_b.geography_dimension(_returns_lines(spark, tables_dir))
+
+
+def star_b_customer_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = _returns_lines(spark, tables_dir)
+    return star_b.customer_dimension(lines, star_b.geography_dimension(lines))
+
+
+def star_b_product_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star_b.product_dimension(_returns_lines(spark, tables_dir))
+
+
+def star_b_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star_b.build_returns_star(read_raw_extract(spark, tables_dir)).fact
+
+
+def star_b_etl(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load and store the whole returns-aware star; one row count per table."""
+    root = root or scratch_path(spark, "returns-star")
+    return warehouse.load_returns_star(read_raw_extract(spark, tables_dir), root)
+
+
+def _returns_analysis_star(spark: SparkSession, tables_dir: str) -> star_b.ReturnsStar:
+    return star_b.build_returns_star(read_raw_extract(spark, tables_dir), with_fact_key=False)
+
+
+def fact_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star_b.fact_quality_counts(star_b_sales_fact(spark, tables_dir))
+
+
+def category_sales_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _returns_analysis_star(spark, tables_dir)
+    return olap.category_sales_by_quarter(star.fact, star.date_dim, star.product_dim)
+
+
+def return_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _returns_analysis_star(spark, tables_dir)
+    return olap.return_rate_by_category(star.fact, star.product_dim)
+
+
+def net_sales_by_geography(spark: SparkSession, tables_dir: str, limit: int | None = 20) -> DataFrame:
+    star = _returns_analysis_star(spark, tables_dir)
+    return olap.net_sales_by_geography(star.fact, star.date_dim, star.geography_dim, limit)
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers and invoices per country, exact line counts."""
+    return star_b.approx_distinct_by_country(_returns_lines(spark, tables_dir))
