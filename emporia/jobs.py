@@ -11,10 +11,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emporia.plans import olap, star_a, star_b, warehouse
+from emporia.operators.metrics import adjusted_rand_index
+from emporia.operators.kmeans import fit_kmeans
+from emporia.operators.pairwise import silhouette
+from emporia.plans import classification, clustering, features, olap, star_a, star_b, warehouse
 from emporia.session import scratch_path
-from emporia.sources.tables import read_raw_extract
+from emporia.sources.tables import read_raw_extract, read_table
 
 # ------------------------------------------------------------ sales-only star
 
@@ -191,3 +195,213 @@ def net_sales_by_geography(spark: SparkSession, tables_dir: str, limit: int | No
 def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct customers and invoices per country, exact line counts."""
     return star_b.approx_distinct_by_country(_returns_lines(spark, tables_dir))
+
+
+# ------------------------------------------------------------- feature tables
+
+
+def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Specimen measurements with the species name as class."""
+    return features.labelled_features(read_table(spark, tables_dir, "measurements"), read_table(spark, tables_dir, "species"))
+
+
+def complete_specimens(spark: SparkSession, tables_dir: str, report: dict | None = None) -> DataFrame:
+    """Specimens with every measurement and a class; ``report`` receives the dropped count."""
+    return features.complete_specimens(labelled_features(spark, tables_dir), report)
+
+
+def feature_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.missing_counts(labelled_features(spark, tables_dir))
+
+
+def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.class_distribution(complete_specimens(spark, tables_dir))
+
+
+def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.scale_features(complete_specimens(spark, tables_dir))
+
+
+def feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.feature_ranges(scaled_features(spark, tables_dir))
+
+
+def species_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.one_hot(complete_specimens(spark, tables_dir))
+
+
+def feature_summary_stats(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Summary statistics of the scaled measurements, also written as CSV with a header."""
+    stats = features.summary_stats(scaled_features(spark, tables_dir))
+    target = csv_dir or scratch_path(spark, "summary-stats")
+    stats.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    return stats
+
+
+def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.correlation_matrix(complete_specimens(spark, tables_dir))
+
+
+def iqr_outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.iqr_outlier_counts(scaled_features(spark, tables_dir))
+
+
+def box_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.box_statistics(scaled_features(spark, tables_dir))
+
+
+def pairplot_bins(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    return features.pairplot_bins(complete_specimens(spark, tables_dir), bins=bins)
+
+
+def train_test_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    return features.train_test_split(complete_specimens(spark, tables_dir), test_size, seed)
+
+
+def preprocessing_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dataset report of the preprocessing flow, written as JSON beside the summary statistics CSV."""
+    complete = complete_specimens(spark, tables_dir)
+    scaled = features.scale_features(complete)
+    split = features.train_test_split(complete)
+    report = features.preprocessing_report(spark, complete, split, features.iqr_outlier_counts(scaled))
+    target = out_dir or scratch_path(spark, "preprocessing-report")
+    report.coalesce(1).write.mode("overwrite").json(f"{target}/report")
+    features.summary_stats(scaled).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{target}/summary_stats")
+    return report
+
+
+# ----------------------------------------------------------------- clustering
+
+
+def _scaled_persisted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scaled_features(spark, tables_dir).persist()
+
+
+def kmeans_clusters(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    scaled = _scaled_persisted(spark, tables_dir)
+    return clustering.kmeans_clusters(scaled, fit_kmeans(scaled, features.MEASUREMENTS, k))
+
+
+def kmeans_centres(spark: SparkSession, tables_dir: str, k: int = 3, csv_dir: str | None = None) -> DataFrame:
+    """Centres, sizes and inertia of a k-means fit; the centres are also written as CSV."""
+    fit = fit_kmeans(_scaled_persisted(spark, tables_dir), features.MEASUREMENTS, k)
+    centres = clustering.kmeans_centres(spark, fit)
+    target = csv_dir or scratch_path(spark, "kmeans-centres")
+    centres.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    return centres
+
+
+def cluster_scatter(
+    spark: SparkSession, tables_dir: str, x_col: str = "petal_length_cm", y_col: str = "petal_width_cm", k: int = 3
+) -> DataFrame:
+    scaled = _scaled_persisted(spark, tables_dir)
+    fit = fit_kmeans(scaled, features.MEASUREMENTS, k)
+    return clustering.cluster_scatter(spark, scaled, fit, x_col, y_col)
+
+
+def adjusted_rand_index_stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ARI between the classes and a fixed three-way cut of scaled petal length."""
+    assigned = clustering.stand_in_clusters(scaled_features(spark, tables_dir))
+    return adjusted_rand_index(spark, assigned, features.LABEL, "cluster")
+
+
+def silhouette_stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact mean silhouette of the fixed three-way cut of scaled petal length."""
+    assigned = clustering.stand_in_clusters(scaled_features(spark, tables_dir))
+    value, _ = silhouette(assigned, features.MEASUREMENTS, "cluster")
+    return spark.createDataFrame([(value,)], "silhouette double")
+
+
+def approx_silhouette(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Silhouette estimated from a seeded sample of points scored against all points."""
+    assigned = clustering.stand_in_clusters(scaled_features(spark, tables_dir))
+    value, scored = silhouette(assigned, features.MEASUREMENTS, "cluster", sample_fraction=fraction, seed=seed)
+    return spark.createDataFrame([(value, scored, float(fraction))], "silhouette double, scored_rows bigint, fraction double")
+
+
+def k_sweep(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (2, 3, 4), csv_dir: str | None = None) -> DataFrame:
+    """ARI, silhouette and inertia per k; the table is also written as CSV."""
+    sweep = clustering.k_sweep(spark, _scaled_persisted(spark, tables_dir), ks)
+    target = csv_dir or scratch_path(spark, "k-sweep")
+    sweep.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    return sweep
+
+
+def elbow_inertia(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = tuple(range(2, 9))) -> DataFrame:
+    return clustering.elbow_inertia(spark, _scaled_persisted(spark, tables_dir), ks)
+
+
+def clustering_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The k = 2, 3, 4 sweep summarised in one row, written as JSON beside the sweep CSV."""
+    target = out_dir or scratch_path(spark, "clustering-report")
+    sweep = clustering.k_sweep(spark, _scaled_persisted(spark, tables_dir), (2, 3, 4))
+    sweep.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{target}/sweep")
+    report = clustering.clustering_report(spark, sweep)
+    report.coalesce(1).write.mode("overwrite").json(f"{target}/report")
+    return report
+
+
+def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.pca_projection(scaled_features(spark, tables_dir))
+
+
+def pca_variance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.pca_variance_ratio(spark, scaled_features(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """k-means segments of warehouse customers on scaled quantity, sales and invoice count."""
+    customers = star_a_customer_dim(spark, tables_dir)
+    cols = ["customer_total_quantity", "customer_total_sales", "invoice_count"]
+    typed = customers.select("CustomerKey", *[F.col(c).cast("double").alias(c) for c in cols])
+    scaled = features.scale_features(typed, cols).persist()
+    fit = fit_kmeans(scaled, cols, k)
+    return fit.assign(scaled).select("CustomerKey", "cluster")
+
+
+# ------------------------------------------------------------- classification
+
+
+def _split_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scaled specimens (scaling before the split) divided into training and test rows."""
+    complete = complete_specimens(spark, tables_dir)
+    scaled = features.scale_features(complete)
+    split = features.train_test_split(complete)
+    tagged = scaled.join(split, "id").persist()
+    return tagged.where(F.col("split") == "train").drop("split"), tagged.where(F.col("split") == "test").drop("split")
+
+
+def decision_tree_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train, test = _split_frames(spark, tables_dir)
+    return classification.tree_predictions(classification.fit_decision_tree(train), test)
+
+
+def decision_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train, _ = _split_frames(spark, tables_dir)
+    return classification.tree_nodes(spark, classification.fit_decision_tree(train))
+
+
+def knn_predictions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    train, test = _split_frames(spark, tables_dir)
+    return classification.knn_predictions(train, test, k=k)
+
+
+def macro_classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Macro metrics of a fixed petal-length rule against the true classes."""
+    complete = complete_specimens(spark, tables_dir)
+    petal = F.col("petal_length_cm")
+    rule = F.when(petal < 2.5, "montana").when(petal < 4.8, "palustris").otherwise("sylvestris")
+    from emporia.operators.metrics import macro_metrics
+
+    return macro_metrics(complete.withColumn("prediction", rule), features.LABEL, "prediction")
+
+
+def classification_comparison(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Decision tree and k-NN test metrics, one row per model, also written as CSV."""
+    train, test = _split_frames(spark, tables_dir)
+    tree = classification.tree_predictions(classification.fit_decision_tree(train), test)
+    knn = classification.knn_predictions(train, test)
+    table = classification.compare_models(spark, {"decision_tree": tree, "knn": knn})
+    target = csv_dir or scratch_path(spark, "classification-comparison")
+    table.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    return table
