@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.operators.metrics import adjusted_rand_index
+from emporia.operators import itemsets
 from emporia.operators.kmeans import fit_kmeans
 from emporia.operators.pairwise import silhouette
 from emporia.plans import classification, clustering, features, olap, star_a, star_b, warehouse
 from emporia.session import scratch_path
+from emporia.streaming import sales_streams as streams
 from emporia.sources.tables import read_raw_extract, read_table
 
 # ------------------------------------------------------------ sales-only star
@@ -405,3 +407,116 @@ def classification_comparison(spark: SparkSession, tables_dir: str, csv_dir: str
     target = csv_dir or scratch_path(spark, "classification-comparison")
     table.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
     return table
+
+
+# ------------------------------------------------------------- basket rules
+
+
+def _baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "baskets")
+
+
+def basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itemsets.basket_items(_baskets(spark, tables_dir))
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.2) -> DataFrame:
+    sets, _ = itemsets.frequent_itemsets(_baskets(spark, tables_dir), min_support)
+    return sets
+
+
+def association_rules(
+    spark: SparkSession, tables_dir: str, min_support: float = 0.2, min_confidence: float = 0.5
+) -> DataFrame:
+    return itemsets.association_rules(_baskets(spark, tables_dir), min_support, min_confidence)
+
+
+def pair_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.2, min_confidence: float = 0.5) -> DataFrame:
+    return itemsets.pair_rules(_baskets(spark, tables_dir), min_support, min_confidence)
+
+
+def top_rules(spark: SparkSession, tables_dir: str, n: int = 5, csv_dir: str | None = None) -> DataFrame:
+    """The highest-lift rules as text; also written as CSV."""
+    top = itemsets.top_rules(association_rules(spark, tables_dir), n)
+    target = csv_dir or scratch_path(spark, "top-rules")
+    top.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    return top
+
+
+def rules_report(
+    spark: SparkSession,
+    tables_dir: str,
+    min_support: float = 0.2,
+    min_confidence: float = 0.5,
+    n: int = 5,
+    json_dir: str | None = None,
+) -> DataFrame:
+    """One row summarising a rule-mining run; also written as JSON."""
+    baskets = _baskets(spark, tables_dir)
+    rules = itemsets.association_rules(baskets, min_support, min_confidence).persist()
+    found = rules.count()
+    shown = itemsets.top_rules(rules, n).count()
+    report = spark.createDataFrame(
+        [(baskets.count(), float(min_support), float(min_confidence), found, shown)],
+        "n_transactions bigint, min_support double, min_confidence double, rules_found bigint, top_rules_count bigint",
+    )
+    target = json_dir or scratch_path(spark, "rules-report")
+    report.coalesce(1).write.mode("overwrite").json(target)
+    return report
+
+
+def invoice_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One basket per invoice of the cleaned sales lines: its sorted distinct stock codes."""
+    lines = star_a_clean_lines(spark, tables_dir)
+    return lines.groupBy("invoice_no").agg(F.array_sort(F.collect_set("stock_code")).alias("items"))
+
+
+def invoice_product_rules(
+    spark: SparkSession, tables_dir: str, min_support: float = 0.02, min_confidence: float = 0.3
+) -> DataFrame:
+    """Rules between products bought on the same invoice, over the whole sales history."""
+    return itemsets.association_rules(invoice_baskets(spark, tables_dir), min_support, min_confidence)
+
+
+# ------------------------------------------------------------------ streaming
+
+EXTRACT_FILES = "invoice_lines*.parquet"
+
+
+def _stream_setup(spark: SparkSession, tables_dir: str, out_root: str | None, purpose: str):
+    paths = streams.StreamPaths(out_root or scratch_path(spark, purpose))
+    return paths, streams.read_extract_stream(spark, tables_dir, EXTRACT_FILES)
+
+
+def stream_net_sales_by_country_quarter(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Running net sales per country and quarter, fed by the extract as a stream.
+
+    Runs until every file present has been read, then returns the totals.
+    Restarting with the same ``out_root`` resumes from the checkpoint.
+    """
+    paths, source = _stream_setup(spark, tables_dir, out_root, "stream-country-quarter")
+    streams.run_to_completion(
+        streams.start_quarantine(source, paths), streams.net_sales_by_country_quarter_stream(source, paths)
+    )
+    return streams.net_sales_by_country_quarter_report(spark, paths)
+
+
+def stream_return_rate_by_category(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    paths, source = _stream_setup(spark, tables_dir, out_root, "stream-return-rate")
+    streams.run_to_completion(streams.return_rate_by_category_stream(source, paths))
+    return streams.return_rate_by_category_report(spark, paths)
+
+
+def stream_daily_sales(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    paths, source = _stream_setup(spark, tables_dir, out_root, "stream-daily-sales")
+    streams.run_to_completion(streams.daily_sales_stream(source, paths))
+    return streams.daily_sales_report(spark, paths)
+
+
+def stream_hourly_sales_watermarked(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, delay: str = "2 hours"
+) -> DataFrame:
+    """Closed hourly windows of net sales; lines behind the watermark go to the late folder."""
+    paths, source = _stream_setup(spark, tables_dir, out_root, "stream-hourly")
+    streams.run_to_completion(streams.start_hourly_watermarked(source, paths, delay))
+    return streams.hourly_sales_report(spark, paths, delay)
