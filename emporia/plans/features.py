@@ -160,18 +160,22 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = MEASUREMENTS) ->
 
     Null when either column has zero variance. One aggregate computes all pairs.
     """
-    aggs = [F.var_samp(c).alias(f"var_{i}") for i, c in enumerate(columns)]
+    aggs = [F.stddev_pop(c).alias(f"sd_{i}") for i, c in enumerate(columns)]
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            if i <= j:
-                aggs.append(F.corr(a, b).alias(f"corr_{i}_{j}"))
+            if i < j:
+                aggs.append(F.covar_pop(a, b).alias(f"cov_{i}_{j}"))
     row = df.agg(*aggs)
     cells = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             lo, hi = min(i, j), max(i, j)
-            flat = (F.col(f"var_{i}") == 0) | (F.col(f"var_{j}") == 0)
-            value = F.when(~flat, F.col(f"corr_{lo}_{hi}"))
+            flat = (F.col(f"sd_{i}") == 0) | (F.col(f"sd_{j}") == 0)
+            if i == j:
+                pearson = F.when(F.col(f"sd_{i}").isNotNull(), F.lit(1.0))
+            else:
+                pearson = F.try_divide(F.col(f"cov_{lo}_{hi}"), F.col(f"sd_{lo}") * F.col(f"sd_{hi}"))
+            value = F.when(~flat, pearson)
             cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), value.alias("correlation")))
     return row.select(F.inline(F.array(*cells)))
 
