@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from emporia.operators.metrics import adjusted_rand_index
 from emporia.operators import itemsets
 from emporia.operators.kmeans import fit_kmeans
+from emporia.operators.quantiles import approx_quartiles
 from emporia.operators.pairwise import silhouette
 from emporia.plans import classification, clustering, features, olap, star_a, star_b, warehouse
 from emporia.session import scratch_path
 from emporia.streaming import sales_streams as streams
+from emporia.sources import generate
 from emporia.sources.tables import read_raw_extract, read_table
 
 # ------------------------------------------------------------ sales-only star
@@ -520,3 +522,61 @@ def stream_hourly_sales_watermarked(
     paths, source = _stream_setup(spark, tables_dir, out_root, "stream-hourly")
     streams.run_to_completion(streams.start_hourly_watermarked(source, paths, delay))
     return streams.hourly_sales_report(spark, paths, delay)
+
+
+# ------------------------------------------------- approximations, generators
+
+
+def approx_feature_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles of every raw measurement, for tables too large to sort."""
+    return approx_quartiles(read_table(spark, tables_dir, "measurements"), features.MEASUREMENTS, accuracy)
+
+
+def generate_specimens(spark: SparkSession, tables_dir: str, rows: int | None = None, seed: int = 42) -> DataFrame:
+    """A synthetic specimen table shaped like the real one.
+
+    Per-class means and deviations are estimated from the complete specimens;
+    the class sizes follow the real ones, scaled to ``rows`` when given.
+    """
+    complete = complete_specimens(spark, tables_dir)
+    cols = list(features.MEASUREMENTS)
+    stats = complete.groupBy("class").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m_{c}") for c in cols],
+        *[F.coalesce(F.stddev_samp(c), F.lit(0.0)).alias(f"s_{c}") for c in cols],
+    ).collect()
+    total = sum(r["n"] for r in stats) or 1
+    specs = [
+        generate.ClassSpec(
+            r["class"],
+            tuple(float(r[f"m_{c}"]) for c in cols),
+            tuple(float(r[f"s_{c}"]) for c in cols),
+            int(r["n"] if rows is None else round(rows * r["n"] / total)),
+        )
+        for r in sorted(stats, key=lambda r: r["class"])
+    ]
+    return generate.generate_specimens(spark, specs, cols, seed)
+
+
+def generate_baskets(spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Synthetic baskets shaped like the real ones.
+
+    The item pool is the set of items seen, the basket count that of the
+    source (or ``n``), and the three most frequent item pairs are added as
+    groups with their observed support as probability.
+    """
+    baskets = _baskets(spark, tables_dir)
+    rows = itemsets.basket_items(baskets)
+    pool = sorted(r["item"] for r in rows.select("item").distinct().limit(100_001).collect())
+    if len(pool) > 100_000:
+        raise ValueError("item pool too large to generate from")
+    pairs = itemsets.pair_rules(baskets, 0.0, 0.0)
+    top = (
+        pairs.where(F.col("antecedents")[0] < F.col("consequents")[0])
+        .orderBy(F.desc("support"), "antecedents", "consequents")
+        .limit(3)
+        .collect()
+    )
+    groups = [((r["antecedents"][0], r["consequents"][0]), float(r["support"])) for r in top]
+    count = baskets.count() if n is None else n
+    return generate.generate_baskets(spark, count, pool, groups, 3, min(8, len(pool)), seed)

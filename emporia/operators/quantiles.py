@@ -77,3 +77,19 @@ def quantile_columns(
     q = exact_quantiles(long_df, list(probabilities.values()), group, value)
     aggs = [F.max(F.when(F.col("p") == F.lit(p), F.col("quantile"))).alias(name) for name, p in probabilities.items()]
     return q.groupBy(group).agg(*aggs)
+
+
+def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles per column with exact non-null counts: (feature, n, q1, q2, q3).
+
+    Greenwald-Khanna sketches merge across partitions; each returned value is
+    present in the column and its rank is within n / ``accuracy`` of the
+    exact rank. Nulls and NaNs are ignored.
+    """
+    values = long_form(df, columns).where(F.col("value").isNotNull() & ~F.isnan(F.col("value")))
+    q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
+    return (
+        values.groupBy("feature")
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
+        .select("feature", "n", *[F.col("__q")[i].alias(f"q{i + 1}") for i in range(3)])
+    )
