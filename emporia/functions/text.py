@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
 # The one timestamp layout raw extracts may use: yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_LAYOUT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 MONEY = "decimal(18,4)"
 
@@ -22,9 +22,14 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from both ends of text fields: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove white space (spaces, tabs, line breaks) from both ends; null stays null."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.trim(col(c), F.lit(WHITE_SPACE))
 
 
 def is_plain_decimal(c: str | Column) -> Column:
@@ -39,7 +44,7 @@ def parse_whole_number(c: str | Column) -> Column:
     integer digits as written, so no rounding of long fractions can move it.
     """
     s = strip_ws(c)
-    digits = F.regexp_extract(s, r"^(-?[0-9]+)", 1)
+    digits = F.substring_index(s, ".", 1)
     return F.when(s.rlike(PLAIN_DECIMAL), digits.try_cast("bigint"))
 
 
@@ -57,10 +62,10 @@ def parse_timestamp_strict(c: str | Column) -> Column:
     """
     c = col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_LAYOUT, i).try_cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).try_cast("int")
 
     return F.when(
         c.rlike(TIMESTAMP_LAYOUT),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )

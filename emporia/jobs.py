@@ -20,6 +20,7 @@ from emporia.operators.quantiles import approx_quartiles
 from emporia.operators.pairwise import silhouette
 from emporia.plans import classification, clustering, features, olap, star_a, star_b, warehouse
 from emporia.session import scratch_path
+from emporia.streaming import fact_append
 from emporia.streaming import sales_streams as streams
 from emporia.sources import generate
 from emporia.sources.tables import read_raw_extract, read_table
@@ -390,6 +391,12 @@ def knn_predictions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
     return classification.knn_predictions(train, test, k=k)
 
 
+def approx_knn_predictions(spark: SparkSession, tables_dir: str, k: int = 5, probes: int = 2) -> DataFrame:
+    """k-NN predictions from an inverted-file approximate search, for very large training sets."""
+    train, test = _split_frames(spark, tables_dir)
+    return classification.approx_knn_predictions(train, test, k=k, probes=probes)
+
+
 def macro_classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Macro metrics of a fixed petal-length rule against the true classes."""
     complete = complete_specimens(spark, tables_dir)
@@ -515,6 +522,17 @@ def stream_daily_sales(spark: SparkSession, tables_dir: str, out_root: str | Non
     return streams.daily_sales_report(spark, paths)
 
 
+def stream_fact_append(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Append the extract, as it arrives, to a returns-aware fact whose dimensions grow with it.
+
+    Returns one row count per appended table once every file present is read.
+    """
+    paths, source = _stream_setup(spark, tables_dir, out_root, "stream-fact-append")
+    streams.run_to_completion(fact_append.start_fact_append(source, paths))
+    counts = [(name, fact_append.read_appended(spark, paths, name).count()) for name in fact_append.TABLES]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 def stream_hourly_sales_watermarked(
     spark: SparkSession, tables_dir: str, out_root: str | None = None, delay: str = "2 hours"
 ) -> DataFrame:

@@ -31,7 +31,7 @@ from emporia.functions.text import (
 from emporia.operators.grouping import dominant_value
 from emporia.operators.joins import broadcast_if_small
 from emporia.operators.keys import with_dense_keys
-from emporia.session import checkpoint_root
+from emporia.session import checkpoint_root, spread
 
 DEFAULT_ANCHOR = datetime(2025, 8, 12)
 STALE_AFTER = timedelta(days=30)
@@ -62,6 +62,11 @@ def _ts_literal(value: datetime) -> Column:
 
 
 def parse_sales_lines(raw: DataFrame) -> DataFrame:
+    raw = spread(raw)
+    return _parse_sales_lines(raw)
+
+
+def _parse_sales_lines(raw: DataFrame) -> DataFrame:
     """Typed values of every raw line plus ``reject_reason`` (null when kept).
 
     The reason is the first rule the line fails: a required field missing, a
@@ -176,7 +181,9 @@ def window_summary(spark: SparkSession, bounds: WindowBounds) -> DataFrame:
 
 
 def trailing_year_lines(raw: DataFrame, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
-    cleaned = clean_sales_lines(raw)
+    """Cleaned lines inside the window; the cleaned lines are pinned so the text is parsed once."""
+    checkpoint_root(raw.sparkSession)
+    cleaned = clean_sales_lines(raw).checkpoint(eager=True)
     return apply_window(cleaned, window_bounds(cleaned, anchor))
 
 
@@ -311,15 +318,16 @@ def build_sales_star(
 ) -> SalesStar:
     """Build the whole sales-only star from a raw extract.
 
-    With ``pin_window`` the window lines are checkpointed once, since every
-    dimension and the fact read them.
+    With ``pin_window`` the cleaned lines are checkpointed once, since the
+    window bounds, every dimension and the fact read them; the raw text is
+    then parsed a single time.
     """
     cleaned = clean_sales_lines(raw)
-    bounds = window_bounds(cleaned, anchor)
-    lines = apply_window(cleaned, bounds)
     if pin_window:
         checkpoint_root(raw.sparkSession)
-        lines = lines.checkpoint(eager=True)
+        cleaned = cleaned.checkpoint(eager=True)
+    bounds = window_bounds(cleaned, anchor)
+    lines = apply_window(cleaned, bounds)
     customers = customer_dimension(lines)
     products = product_dimension(lines)
     days = time_dimension(lines)

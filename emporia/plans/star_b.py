@@ -31,7 +31,7 @@ from emporia.functions.text import (
 from emporia.operators.grouping import dominant_value
 from emporia.operators.joins import broadcast_if_small
 from emporia.operators.keys import with_dense_keys
-from emporia.session import checkpoint_root
+from emporia.session import checkpoint_root, spread
 
 QUARANTINE_QUANTITY = "bad_quantity"
 QUARANTINE_PRICE = "bad_price"
@@ -45,7 +45,7 @@ def parse_returns_lines(raw: DataFrame) -> DataFrame:
     value that is present but does not parse sends the line to quarantine;
     a missing value simply stays missing.
     """
-    keyed = raw.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
+    keyed = spread(raw).where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
     qty = parse_whole_number("quantity")
     price = parse_money("unit_price")
     ts = parse_timestamp_strict("invoice_date")
@@ -183,6 +183,7 @@ def sales_fact(
     geography_dim: DataFrame,
     load_ts: datetime | None = None,
     with_fact_key: bool = True,
+    key_start: int = 1,
 ) -> DataFrame:
     """FactSales: every cleaned line with a date and a country, with all four keys.
 
@@ -221,7 +222,7 @@ def sales_fact(
     cols = [c for c in fact.columns if c != "line_no"]
     if not with_fact_key:
         return fact.select(F.lit(None).cast("bigint").alias("fact_sales_key"), *cols)
-    keyed = with_dense_keys(fact, [F.col("line_no").asc()], "fact_sales_key")
+    keyed = with_dense_keys(fact, [F.col("line_no").asc()], "fact_sales_key", start=key_start)
     return keyed.select("fact_sales_key", *cols)
 
 
