@@ -15,6 +15,7 @@ from emporia.operators.kmeans import fit_kmeans
 from emporia.operators.metrics import adjusted_rand_index_value, macro_metrics
 from emporia.operators.pairwise import silhouette
 from emporia.plans import classification, clustering, features, rules_sql
+from emporia.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_frame, spark_rows
 
 M = list(features.MEASUREMENTS)
@@ -239,3 +240,46 @@ def test_no_frequent_itemset_gives_empty_rules_with_schema(spark):
     rules = itemsets.association_rules(baskets, 0.9, 0.5)
     assert rules.count() == 0 and rules.columns == ["antecedents", "consequents", "support", "confidence", "lift"]
     assert itemsets.top_rules(rules).count() == 0
+
+
+def test_approximate_knn_agrees_with_exact(spark, sf001_dir):
+    complete = jobs.complete_specimens(spark, sf001_dir)
+    scaled = features.scale_features(complete)
+    tagged = scaled.join(features.train_test_split(complete), "id").persist()
+    train = tagged.where(F.col("split") == "train").drop("split")
+    test = tagged.where(F.col("split") == "test").drop("split")
+    exact = spark_rows(classification.knn_predictions(train, test)).set_index("id")["prediction"]
+    approx = spark_rows(classification.approx_knn_predictions(train, test, probes=3)).set_index("id")["prediction"]
+    assert len(approx) == len(exact) and approx.notna().all()
+    agree = (approx.sort_index() == exact.sort_index()).mean()
+    assert agree >= 0.97
+
+
+def test_approx_quartiles_are_within_rank_error(spark, sf001_dir):
+    got = spark_rows(jobs.approx_feature_quartiles(spark, sf001_dir)).set_index("feature")
+    raw = spark_rows(read_table(spark, sf001_dir, "measurements"))
+    for c in M:
+        values = np.sort(raw[c].dropna().to_numpy())
+        n = len(values)
+        assert got.loc[c, "n"] == n
+        for name, p in [("q1", 0.25), ("q2", 0.5), ("q3", 0.75)]:
+            v = got.loc[c, name]
+            assert v in values
+            lo, hi = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right") - 1
+            target = p * (n - 1)
+            assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n
+
+
+def test_generators_ignore_partitioning(spark):
+    from emporia.sources import generate
+
+    a = spark_rows(generate.generate_specimens(spark, num_partitions=1)).sort_values("id").reset_index(drop=True)
+    b = spark_rows(generate.generate_specimens(spark, num_partitions=7)).sort_values("id").reset_index(drop=True)
+    assert a.equals(b) and len(a) == 150
+    means = a.groupby("class")["petal_length_cm"].mean()
+    assert means["setosa_like"] == pytest.approx(1.5, abs=0.1) and means["virginica_like"] == pytest.approx(5.5, abs=0.2)
+    baskets = spark_rows(generate.generate_baskets(spark, 400))
+    sizes = baskets["items"].map(len)
+    assert sizes.min() >= 3 and all(list(x) == sorted(set(x)) for x in baskets["items"])
+    both = baskets["items"].map(lambda x: "milk" in x and "bread" in x).mean()
+    assert 0.35 <= both <= 0.6

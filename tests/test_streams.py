@@ -74,3 +74,22 @@ def test_hourly_windows_and_late_lines_account_for_every_dated_line(spark, odd_d
     assert partial + late == int(dated["n"][0])
     assert windows.where(F.col("lines") <= 0).count() == 0
     assert spark_rows(windows).shape[0] > 0
+
+
+def test_fact_append_over_several_batches(spark, odd_dir):
+    from emporia.streaming import fact_append
+
+    source_root = _split_extract(spark, odd_dir, 3)
+    paths = streams.StreamPaths(tempfile.mkdtemp(prefix="emporia-append-"))
+    source = streams.read_extract_stream(spark, source_root + "/*", "*.parquet", files_per_batch=1)
+    streams.run_to_completion(fact_append.start_fact_append(source, paths))
+    tables = {name: fact_append.read_appended(spark, paths, name) for name in fact_append.TABLES}
+    expected = duckdb_frame(odd_dir, star_b_sql.STAR_B_ETL_SQL).set_index("table_name")["row_count"]
+    for name, df in tables.items():
+        assert df.count() == expected[name], name
+    for name, key in [("DimGeography", "geography_key"), ("DimProduct", "product_key"), ("FactSales", "fact_sales_key")]:
+        stats = tables[name].agg(F.min(key), F.max(key), F.countDistinct(key), F.count(F.lit(1))).first()
+        assert (stats[0], stats[1], stats[2]) == (1, stats[3], stats[3]), name
+    fact = tables["FactSales"]
+    for dim, key in [("DimProduct", "product_key"), ("DimCustomer", "customer_key"), ("DimGeography", "geography_key"), ("DimDate", "date_key")]:
+        assert fact.join(tables[dim].select(key), key, "left_anti").count() == 0, dim
