@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from emporia.session import shuffle_partitions
+
 MARKER = "_committed"
 
 
@@ -43,9 +45,14 @@ def publish_star(
         order = (sort_within or {}).get(name) or []
         out = df
         if cols:
-            out = out.repartition(*cols)
-        if order:
-            out = out.sortWithinPartitions(*order)
+            # Range partitions on (partition columns, sort columns) keep every task
+            # the same size and each task's files inside one or two partition
+            # folders; hashing on the partition column alone would send a whole
+            # month to one task.
+            parts = shuffle_partitions(spark)
+            out = out.repartitionByRange(parts, *cols, *order)
+        if cols or order:
+            out = out.sortWithinPartitions(*cols, *order)
         writer = out.write.mode("errorifexists")
         if cols:
             writer = writer.partitionBy(*cols)
