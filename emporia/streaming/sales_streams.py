@@ -57,9 +57,13 @@ class StreamPaths:
 
 
 def read_extract_stream(
-    spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet", files_per_batch: int | None = 1
+    spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raw extract files arriving in ``source_dir``, read in arrival order."""
+    """Raw extract files arriving in ``source_dir``, read in arrival order.
+
+    By default each micro-batch takes every file that has arrived;
+    ``files_per_batch`` caps that to bound the size of a batch.
+    """
     reader = spark.readStream.schema(RAW_EXTRACT_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -121,17 +125,10 @@ def run_to_completion(*queries) -> None:
 
 
 def net_sales_by_country_quarter_stream(raw_stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    keys = [
-        F.col("country"),
-        F.year("invoice_ts").alias("year"),
-        F.quarter("invoice_ts").alias("quarter"),
-    ]
-    filtered = raw_stream
+    """Net amount and line count per (country, year, quarter); rows without either are reported out."""
+    keys = [F.col("country"), F.year("invoice_ts").alias("year"), F.quarter("invoice_ts").alias("quarter")]
     aggs = [F.sum("sales_amount").alias("net_amount"), F.count(F.lit(1)).alias("lines")]
-    started = start_running_totals(
-        filtered, keys, aggs, paths, available_now, name="country-quarter"
-    )
-    return started
+    return start_running_totals(raw_stream, keys, aggs, paths, available_now, name="country-quarter")
 
 
 def net_sales_by_country_quarter_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
