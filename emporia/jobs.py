@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.operators.metrics import adjusted_rand_index
+from emporia.operators.metrics import adjusted_rand_index, macro_metrics
 from emporia.operators import itemsets
 from emporia.operators.kmeans import fit_kmeans
 from emporia.operators.quantiles import approx_quartiles
@@ -49,18 +49,22 @@ def _window_lines(spark: SparkSession, tables_dir: str, anchor: datetime) -> Dat
 
 
 def star_a_customer_dim(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+    """CustomerDim: per known customer of the window, totals, invoice count, first and last purchase, usual country; keys by ascending id."""
     return star_a.customer_dimension(_window_lines(spark, tables_dir, anchor))
 
 
 def star_a_product_dim(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+    """ProductDim: per (code, description) of the window, anonymous sales included, totals, dates and the Electronics/Other category."""
     return star_a.product_dimension(_window_lines(spark, tables_dir, anchor))
 
 
 def star_a_time_dim(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+    """TimeDim: one row per calendar day that has a window line."""
     return star_a.time_dimension(_window_lines(spark, tables_dir, anchor))
 
 
 def star_a_sales_fact(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+    """SalesFact: window lines of known customers with customer, product and date keys; FactID in line order."""
     return star_a.build_sales_star(read_raw_extract(spark, tables_dir), anchor).fact
 
 
@@ -78,21 +82,25 @@ def sales_by_country_quarter(spark: SparkSession, tables_dir: str, anchor: datet
 def country_monthly_sales(
     spark: SparkSession, tables_dir: str, country: str = "Veloria", anchor: datetime = star_a.DEFAULT_ANCHOR
 ) -> DataFrame:
+    """Drill-down: unrounded monthly sales of one country, in date order."""
     star = _analysis_star(spark, tables_dir, anchor)
     return olap.country_monthly_sales(star.fact, star.time_dim, country)
 
 
 def sales_by_category(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+    """Slice: sales-only totals per product category, largest first."""
     star = _analysis_star(spark, tables_dir, anchor)
     return olap.sales_by_category(star.fact, star.product_dim)
 
 
 def sales_by_category_from_fact(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+    """Category totals derived from each fact row's own description, when no product dimension is stored."""
     star = _analysis_star(spark, tables_dir, anchor, wide=True)
     return olap.sales_by_category_from_wide_fact(star.fact)
 
 
 def top_countries(spark: SparkSession, tables_dir: str, n: int = 12, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+    """The n countries with the largest sales-only totals."""
     star = _analysis_star(spark, tables_dir, anchor)
     return olap.top_countries(star.fact, n)
 
@@ -124,6 +132,7 @@ def star_a_key_coverage(spark: SparkSession, tables_dir: str, root: str | None =
 def olap_sanity_checks(
     spark: SparkSession, tables_dir: str, root: str | None = None, country: str = "Veloria"
 ) -> DataFrame:
+    """Pass/fail checks on the stored sales-only star: tables and reports non-empty, no negative category total."""
     return warehouse.sales_star_sanity_checks(spark, _stored_sales_star(spark, tables_dir, root), country)
 
 
@@ -148,23 +157,28 @@ def _returns_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_b_date_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DimDate: every day from the first to the last invoice day, with ISO week and weekday."""
     return star_b.date_dimension(_returns_lines(spark, tables_dir))
 
 
 def star_b_geography_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DimGeography: distinct countries keyed in code-point order."""
     return star_b.geography_dimension(_returns_lines(spark, tables_dir))
 
 
 def star_b_customer_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DimCustomer: known customers keyed by id with their usual geography, plus the anonymous key 0."""
     lines = _returns_lines(spark, tables_dir)
     return star_b.customer_dimension(lines, star_b.geography_dimension(lines))
 
 
 def star_b_product_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DimProduct: (code, description) pairs keyed in first-seen order, with the Mugs/Bags/Cards/Candles/Other category."""
     return star_b.product_dimension(_returns_lines(spark, tables_dir))
 
 
 def star_b_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FactSales: every cleaned line with a date and a country, with all four keys and one load time."""
     return star_b.build_returns_star(read_raw_extract(spark, tables_dir)).fact
 
 
@@ -179,20 +193,24 @@ def _returns_analysis_star(spark: SparkSession, tables_dir: str) -> star_b.Retur
 
 
 def fact_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the returns-aware fact that break its own rules: amounts, missing keys, return flags."""
     return star_b.fact_quality_counts(star_b_sales_fact(spark, tables_dir))
 
 
 def category_sales_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns-aware sales without returns, by year, quarter and category."""
     star = _returns_analysis_star(spark, tables_dir)
     return olap.category_sales_by_quarter(star.fact, star.date_dim, star.product_dim)
 
 
 def return_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units returned, units sold and the return rate per category; unknown rates last."""
     star = _returns_analysis_star(spark, tables_dir)
     return olap.return_rate_by_category(star.fact, star.product_dim)
 
 
 def net_sales_by_geography(spark: SparkSession, tables_dir: str, limit: int | None = 20) -> DataFrame:
+    """Net sales, returns included, by country, year and quarter; the first ``limit`` rows."""
     star = _returns_analysis_star(spark, tables_dir)
     return olap.net_sales_by_geography(star.fact, star.date_dim, star.geography_dim, limit)
 
@@ -216,22 +234,27 @@ def complete_specimens(spark: SparkSession, tables_dir: str, report: dict | None
 
 
 def feature_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values (null or NaN) per column of the labelled feature table."""
     return features.missing_counts(labelled_features(spark, tables_dir))
 
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete specimens per class."""
     return features.class_distribution(complete_specimens(spark, tables_dir))
 
 
 def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete specimens with every measurement min-max scaled to [0, 1]."""
     return features.scale_features(complete_specimens(spark, tables_dir))
 
 
 def feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum and maximum of each scaled measurement, to three places."""
     return features.feature_ranges(scaled_features(spark, tables_dir))
 
 
 def species_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One 0/1 column per class for every complete specimen, none dropped."""
     return features.one_hot(complete_specimens(spark, tables_dir))
 
 
@@ -244,22 +267,27 @@ def feature_summary_stats(spark: SparkSession, tables_dir: str, csv_dir: str | N
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of measurements over complete specimens."""
     return features.correlation_matrix(complete_specimens(spark, tables_dir))
 
 
 def iqr_outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, fences and the count of values outside them, per scaled measurement."""
     return features.iqr_outlier_counts(scaled_features(spark, tables_dir))
 
 
 def box_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles and whiskers (extreme values inside the fences) per scaled measurement."""
     return features.box_statistics(scaled_features(spark, tables_dir))
 
 
 def pairplot_bins(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Per-class histogram and two-dimensional bin counts of the measurements."""
     return features.pairplot_bins(complete_specimens(spark, tables_dir), bins=bins)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Seeded, non-stratified split of the complete specimens with exact sizes."""
     return features.train_test_split(complete_specimens(spark, tables_dir), test_size, seed)
 
 
@@ -283,6 +311,7 @@ def _scaled_persisted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_clusters(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Cluster of each scaled specimen in a k-means fixed point, clusters numbered by sorted centre."""
     scaled = _scaled_persisted(spark, tables_dir)
     return clustering.kmeans_clusters(scaled, fit_kmeans(scaled, features.MEASUREMENTS, k))
 
@@ -299,6 +328,7 @@ def kmeans_centres(spark: SparkSession, tables_dir: str, k: int = 3, csv_dir: st
 def cluster_scatter(
     spark: SparkSession, tables_dir: str, x_col: str = "petal_length_cm", y_col: str = "petal_width_cm", k: int = 3
 ) -> DataFrame:
+    """Points and centres of a k-means fit on two chosen scaled measurements."""
     scaled = _scaled_persisted(spark, tables_dir)
     fit = fit_kmeans(scaled, features.MEASUREMENTS, k)
     return clustering.cluster_scatter(spark, scaled, fit, x_col, y_col)
@@ -333,6 +363,7 @@ def k_sweep(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (2, 3, 4
 
 
 def elbow_inertia(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = tuple(range(2, 9))) -> DataFrame:
+    """Inertia of k-means fits for each k, the numbers behind an elbow chart."""
     return clustering.elbow_inertia(spark, _scaled_persisted(spark, tables_dir), ks)
 
 
@@ -347,10 +378,12 @@ def clustering_report(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centred scaled specimens projected on their first two principal components."""
     return clustering.pca_projection(scaled_features(spark, tables_dir))
 
 
 def pca_variance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of variance explained by the first two principal components."""
     return clustering.pca_variance_ratio(spark, scaled_features(spark, tables_dir))
 
 
@@ -377,16 +410,19 @@ def _split_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 
 def decision_tree_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depth-4 Gini tree trained on the training rows; its prediction for every test row."""
     train, test = _split_frames(spark, tables_dir)
     return classification.tree_predictions(classification.fit_decision_tree(train), test)
 
 
 def decision_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted decision tree as a node table."""
     train, _ = _split_frames(spark, tables_dir)
     return classification.tree_nodes(spark, classification.fit_decision_tree(train))
 
 
 def knn_predictions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Exact k-nearest-neighbour vote for every test row."""
     train, test = _split_frames(spark, tables_dir)
     return classification.knn_predictions(train, test, k=k)
 
@@ -402,8 +438,6 @@ def macro_classification_metrics(spark: SparkSession, tables_dir: str) -> DataFr
     complete = complete_specimens(spark, tables_dir)
     petal = F.col("petal_length_cm")
     rule = F.when(petal < 2.5, "montana").when(petal < 4.8, "palustris").otherwise("sylvestris")
-    from emporia.operators.metrics import macro_metrics
-
     return macro_metrics(complete.withColumn("prediction", rule), features.LABEL, "prediction")
 
 
@@ -426,10 +460,12 @@ def _baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per basket and distinct non-null item."""
     return itemsets.basket_items(_baskets(spark, tables_dir))
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.2) -> DataFrame:
+    """Every itemset contained in at least ``min_support`` of the baskets."""
     sets, _ = itemsets.frequent_itemsets(_baskets(spark, tables_dir), min_support)
     return sets
 
@@ -437,10 +473,12 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float =
 def association_rules(
     spark: SparkSession, tables_dir: str, min_support: float = 0.2, min_confidence: float = 0.5
 ) -> DataFrame:
+    """Rules with antecedents and consequents of any size from the frequent itemsets."""
     return itemsets.association_rules(_baskets(spark, tables_dir), min_support, min_confidence)
 
 
 def pair_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.2, min_confidence: float = 0.5) -> DataFrame:
+    """Rules between single items only: frequent items, frequent pairs, both directions."""
     return itemsets.pair_rules(_baskets(spark, tables_dir), min_support, min_confidence)
 
 
@@ -511,12 +549,14 @@ def stream_net_sales_by_country_quarter(spark: SparkSession, tables_dir: str, ou
 
 
 def stream_return_rate_by_category(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Running units sold, units returned and return rate per category, fed by the extract as a stream."""
     paths, source = _stream_setup(spark, tables_dir, out_root, "stream-return-rate")
     streams.run_to_completion(streams.return_rate_by_category_stream(source, paths))
     return streams.return_rate_by_category_report(spark, paths)
 
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Running daily lines, invoices, units, net sales and returns, late lines added to their own day."""
     paths, source = _stream_setup(spark, tables_dir, out_root, "stream-daily-sales")
     streams.run_to_completion(streams.daily_sales_stream(source, paths))
     return streams.daily_sales_report(spark, paths)
