@@ -6,7 +6,6 @@ does not matter. Both rules compile to JVM expressions.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -55,7 +54,3 @@ def first_keyword_category(
         cond = lowered.contains(keyword.lower())
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
-
-
-def escape_for_like(word: str) -> str:
-    return re.sub(r"([%_\\])", r"\\\1", word)

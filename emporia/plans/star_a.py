@@ -37,19 +37,6 @@ DEFAULT_ANCHOR = datetime(2025, 8, 12)
 STALE_AFTER = timedelta(days=30)
 WINDOW_LENGTH = timedelta(days=365)
 
-CLEAN_COLUMNS = [
-    "line_no",
-    "invoice_no",
-    "stock_code",
-    "description",
-    "quantity",
-    "invoice_ts",
-    "unit_price",
-    "customer_id",
-    "country",
-    "total_sales",
-]
-
 REJECT_MISSING = "missing_field"
 REJECT_BAD_DATE = "bad_date"
 REJECT_NEGATIVE_QUANTITY = "negative_quantity"
