@@ -34,6 +34,11 @@ def labelled_features(measurements: DataFrame, species: DataFrame, label: str =
     )
 
 
+def feature_columns(df: DataFrame, label: str = LABEL, key: str = "id") -> list[str]:
+    """Every column except the key and the label, in column order."""
+    return [c for c in df.columns if c not in (label, key)]
+
+
 def _missing(c: str, dtype: str) -> Column:
     col = F.col(c)
     return (col.isNull() | F.isnan(col)) if dtype in ("double", "float") else col.isNull()
