@@ -347,11 +347,15 @@ def silhouette_stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(value,)], "silhouette double")
 
 
-def approx_silhouette(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Silhouette estimated from a seeded sample of points scored against all points."""
+def approx_silhouette(spark: SparkSession, tables_dir: str, sample_points: int = 10_000, seed: int = 42) -> DataFrame:
+    """Silhouette estimated from a seeded sample of distinct points scored against all points.
+
+    The sample has about ``sample_points`` points whatever the table size, so
+    the work grows linearly with the data instead of quadratically.
+    """
     assigned = clustering.stand_in_clusters(scaled_features(spark, tables_dir))
-    value, scored = silhouette(assigned, features.MEASUREMENTS, "cluster", sample_fraction=fraction, seed=seed)
-    return spark.createDataFrame([(value, scored, float(fraction))], "silhouette double, scored_rows bigint, fraction double")
+    value, scored = silhouette(assigned, features.MEASUREMENTS, "cluster", seed=seed, sample_points=sample_points)
+    return spark.createDataFrame([(value, scored)], "silhouette double, scored_rows bigint")
 
 
 def k_sweep(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (2, 3, 4), csv_dir: str | None = None) -> DataFrame:

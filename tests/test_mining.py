@@ -282,3 +282,11 @@ def test_generators_ignore_partitioning(spark):
     assert sizes.min() >= 3 and all(list(x) == sorted(set(x)) for x in baskets["items"])
     both = baskets["items"].map(lambda x: "milk" in x and "bread" in x).mean()
     assert 0.35 <= both <= 0.6
+
+
+def test_sampled_silhouette_is_close_to_exact(spark, sf001_dir):
+    assigned = clustering.stand_in_clusters(jobs.scaled_features(spark, sf001_dir))
+    exact, n = silhouette(assigned, M, "cluster")
+    estimate, scored = silhouette(assigned, M, "cluster", sample_points=800)
+    assert 0 < scored < n
+    assert estimate == pytest.approx(exact, abs=0.02)
