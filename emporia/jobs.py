@@ -573,7 +573,8 @@ def stream_fact_append(spark: SparkSession, tables_dir: str, out_root: str | Non
     """
     paths, source = _stream_setup(spark, tables_dir, out_root, "stream-fact-append")
     streams.run_to_completion(fact_append.start_fact_append(source, paths))
-    counts = [(name, fact_append.read_appended(spark, paths, name).count()) for name in fact_append.TABLES]
+    tables = {name: fact_append.read_appended(spark, paths, name) for name in fact_append.TABLES}
+    counts = [(name, 0 if df is None else df.count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

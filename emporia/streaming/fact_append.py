@@ -148,5 +148,9 @@ def start_fact_append(raw_stream: DataFrame, paths: StreamPaths, available_now:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_appended(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame:
-    return spark.read.parquet(f"{paths.root}/{name}").drop("batch")
+def read_appended(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame | None:
+    """All appended parts of one table, or None before the first batch."""
+    try:
+        return spark.read.parquet(f"{paths.root}/{name}").drop("batch")
+    except AnalysisException:
+        return None

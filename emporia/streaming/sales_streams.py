@@ -106,12 +106,12 @@ def start_running_totals(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def current_totals(spark: SparkSession, paths: StreamPaths, keys: Sequence[str]) -> DataFrame:
-    """The newest emitted row per key from the changelog."""
+def current_totals(spark: SparkSession, paths: StreamPaths, keys: Sequence[str], schema: str) -> DataFrame:
+    """The newest emitted row per key from the changelog (empty, with ``schema``, before any batch)."""
     try:
         changes = spark.read.parquet(paths.changes)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return changes.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch")
 
@@ -132,7 +132,10 @@ def net_sales_by_country_quarter_stream(raw_stream: DataFrame, paths: StreamPath
 
 
 def net_sales_by_country_quarter_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    totals = current_totals(spark, paths, ["country", "year", "quarter"])
+    totals = current_totals(
+        spark, paths, ["country", "year", "quarter"],
+        "country string, year int, quarter int, net_amount decimal(28,4), lines bigint",
+    )
     return totals.where(F.col("country").isNotNull() & F.col("year").isNotNull()).select(
         "country",
         "year",
@@ -153,7 +156,7 @@ def return_rate_by_category_stream(raw_stream: DataFrame, paths: StreamPaths, av
 
 
 def return_rate_by_category_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    totals = current_totals(spark, paths, ["category"])
+    totals = current_totals(spark, paths, ["category"], "category string, returned bigint, sold bigint")
     returned = F.coalesce(F.col("returned"), F.lit(0)).cast("bigint")
     sold = F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
     return totals.select(
@@ -177,7 +180,10 @@ def daily_sales_stream(raw_stream: DataFrame, paths: StreamPaths, available_now:
 
 
 def daily_sales_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    totals = current_totals(spark, paths, ["sales_date", "invoice_no"])
+    totals = current_totals(
+        spark, paths, ["sales_date", "invoice_no"],
+        "sales_date date, invoice_no string, lines bigint, units bigint, net_amount decimal(28,4), returns bigint",
+    )
     return (
         totals.where(F.col("sales_date").isNotNull())
         .groupBy("sales_date")
@@ -240,8 +246,13 @@ def start_hourly_watermarked(
 
 def hourly_sales_report(spark: SparkSession, paths: StreamPaths, delay: str = "2 hours") -> DataFrame:
     """Closed hourly windows: those ending at or before the final watermark."""
-    partials = spark.read.parquet(paths.changes)
-    newest = spark.read.parquet(f"{paths.root}/marks").agg(F.max("newest")).first()[0]
+    try:
+        partials = spark.read.parquet(paths.changes)
+        newest = spark.read.parquet(f"{paths.root}/marks").agg(F.max("newest")).first()[0]
+    except AnalysisException:
+        return spark.createDataFrame(
+            [], "window_start timestamp_ntz, window_end timestamp_ntz, lines bigint, net_sales double"
+        )
     windows = partials.groupBy("window_start", "window_end").agg(
         F.sum("lines").cast("bigint").alias("lines"), rounded_total(F.col("net_amount")).alias("net_sales")
     )

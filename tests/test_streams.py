@@ -93,3 +93,12 @@ def test_fact_append_over_several_batches(spark, odd_dir):
     fact = tables["FactSales"]
     for dim, key in [("DimProduct", "product_key"), ("DimCustomer", "customer_key"), ("DimGeography", "geography_key"), ("DimDate", "date_key")]:
         assert fact.join(tables[dim].select(key), key, "left_anti").count() == 0, dim
+
+
+def test_empty_source_gives_empty_reports(spark):
+    empty = tempfile.mkdtemp(prefix="emporia-empty-")
+    for name in ("stream_net_sales_by_country_quarter", "stream_return_rate_by_category", "stream_daily_sales", "stream_hourly_sales_watermarked"):
+        out = getattr(jobs, name)(spark, empty)
+        assert out.count() == 0, name
+    counts = {r["table_name"]: r["row_count"] for r in jobs.stream_fact_append(spark, empty).collect()}
+    assert set(counts.values()) == {0}
