@@ -12,13 +12,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on: adaptive execution to pick
-# join strategies at run time and split skewed join partitions, and the UI off.
+# join strategies at run time and split skewed join partitions, the UI off,
+# and RocksDB for streaming state.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # streaming state (per-key running totals) kept on local disk, not the heap
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -88,3 +88,11 @@ def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame | No
         return spark.read.parquet(f"{folder}/{name}")
     except AnalysisException:
         return None
+
+
+def first_committed_star(spark: SparkSession, roots: list[str]) -> str | None:
+    """The first of several candidate star locations that holds a committed star."""
+    for root in roots:
+        if latest_run(spark, root) is not None:
+            return root
+    return None

@@ -46,3 +46,12 @@ def test_rerun_gives_the_same_star(spark, odd_dir):
 def test_sanity_checks_fail_softly_without_tables(spark):
     checks = {r["check_name"]: r["passed"] for r in warehouse.sales_star_sanity_checks(spark, {}).collect()}
     assert len(checks) == 8 and not any(checks.values())
+
+
+def test_first_committed_star_skips_empty_locations(spark):
+    from emporia.sources.star_store import first_committed_star
+
+    empty, full = tempfile.mkdtemp(prefix="emporia-star-"), tempfile.mkdtemp(prefix="emporia-star-")
+    publish_star(full, {"T": spark.range(2)})
+    assert first_committed_star(spark, [empty, full]) == full
+    assert first_committed_star(spark, [empty]) is None
