@@ -13,17 +13,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.operators.metrics import adjusted_rand_index, macro_metrics
 from emporia.operators import itemsets
 from emporia.operators.kmeans import fit_kmeans
-from emporia.operators.quantiles import approx_quartiles
+from emporia.operators.metrics import adjusted_rand_index, macro_metrics
 from emporia.operators.pairwise import silhouette
+from emporia.operators.quantiles import approx_quartiles
 from emporia.plans import classification, clustering, features, olap, star_a, star_b, warehouse
 from emporia.session import scratch_path
-from emporia.streaming import fact_append
-from emporia.streaming import sales_streams as streams
 from emporia.sources import generate
 from emporia.sources.tables import read_raw_extract, read_table
+from emporia.streaming import fact_append
+from emporia.streaming import sales_streams as streams
 
 # ------------------------------------------------------------ sales-only star
 
@@ -40,7 +40,7 @@ def invoice_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_a_window(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
     """The trailing-year window of the cleaned lines, as one row."""
-    cleaned = star_a.clean_sales_lines(read_raw_extract(spark, tables_dir))
+    cleaned = star_a.pinned_clean_lines(read_raw_extract(spark, tables_dir))
     return star_a.window_summary(spark, star_a.window_bounds(cleaned, anchor))
 
 
@@ -260,7 +260,7 @@ def species_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_summary_stats(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Summary statistics of the scaled measurements, also written as CSV with a header."""
-    stats = features.summary_stats(scaled_features(spark, tables_dir))
+    stats = features.summary_stats(scaled_features(spark, tables_dir)).checkpoint(eager=True)
     target = csv_dir or scratch_path(spark, "summary-stats")
     stats.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
     return stats
@@ -450,7 +450,7 @@ def classification_comparison(spark: SparkSession, tables_dir: str, csv_dir: str
     train, test = _split_frames(spark, tables_dir)
     tree = classification.tree_predictions(classification.fit_decision_tree(train), test)
     knn = classification.knn_predictions(train, test)
-    table = classification.compare_models(spark, {"decision_tree": tree, "knn": knn})
+    table = classification.compare_models(spark, {"decision_tree": tree, "knn": knn}).checkpoint(eager=True)
     target = csv_dir or scratch_path(spark, "classification-comparison")
     table.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
     return table
@@ -488,7 +488,7 @@ def pair_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.2, m
 
 def top_rules(spark: SparkSession, tables_dir: str, n: int = 5, csv_dir: str | None = None) -> DataFrame:
     """The highest-lift rules as text; also written as CSV."""
-    top = itemsets.top_rules(association_rules(spark, tables_dir), n)
+    top = itemsets.top_rules(association_rules(spark, tables_dir), n).checkpoint(eager=True)
     target = csv_dir or scratch_path(spark, "top-rules")
     top.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
     return top

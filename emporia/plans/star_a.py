@@ -167,10 +167,15 @@ def window_summary(spark: SparkSession, bounds: WindowBounds) -> DataFrame:
     )
 
 
-def trailing_year_lines(raw: DataFrame, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
-    """Cleaned lines inside the window; the cleaned lines are pinned so the text is parsed once."""
+def pinned_clean_lines(raw: DataFrame) -> DataFrame:
+    """Cleaned lines checkpointed to the shared folder, so the raw text is parsed once."""
     checkpoint_root(raw.sparkSession)
-    cleaned = clean_sales_lines(raw).checkpoint(eager=True)
+    return clean_sales_lines(raw).checkpoint(eager=True)
+
+
+def trailing_year_lines(raw: DataFrame, anchor: datetime = DEFAULT_ANCHOR) -> DataFrame:
+    """Cleaned lines inside the window."""
+    cleaned = pinned_clean_lines(raw)
     return apply_window(cleaned, window_bounds(cleaned, anchor))
 
 
@@ -309,10 +314,7 @@ def build_sales_star(
     window bounds, every dimension and the fact read them; the raw text is
     then parsed a single time.
     """
-    cleaned = clean_sales_lines(raw)
-    if pin_window:
-        checkpoint_root(raw.sparkSession)
-        cleaned = cleaned.checkpoint(eager=True)
+    cleaned = pinned_clean_lines(raw) if pin_window else clean_sales_lines(raw)
     bounds = window_bounds(cleaned, anchor)
     lines = apply_window(cleaned, bounds)
     customers = customer_dimension(lines)
