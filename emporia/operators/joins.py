@@ -1,10 +1,12 @@
-"""Joins whose broadcast side is bounded by a measured size."""
+"""Joins whose broadcast side is bounded by a measured size, and skew-aware dimension joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.session import shuffle_partitions
+
 # Largest dimension, in rows, that is shipped whole to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -17,3 +19,49 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def hot_keys(facts: DataFrame, key: str, share: float | None = None, limit: int = 10_000) -> list:
+    """Keys holding more than ``share`` of the rows (default: half a shuffle partition's share).
+
+    One partially aggregated count; at most 1 / share keys can qualify, so the
+    list is bounded.
+    """
+    parts = shuffle_partitions(facts.sparkSession)
+    share = share if share is not None else 1.0 / (2 * parts)
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).first()[0] or 0
+    if total == 0:
+        return []
+    rows = counts.where(F.col("__n") > F.lit(share * total)).limit(limit).collect()
+    return [r[key] for r in rows]
+
+
+def dimension_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join facts to a dimension that has one row per key, robust to hot keys.
+
+    A dimension within ``max_broadcast_rows`` is broadcast. Otherwise the
+    fact rows of hot keys are joined to their own few dimension rows by a
+    broadcast join, and only the remaining rows take the shuffle join, so no
+    task receives a hot key's rows.
+    """
+    cond: Column = facts[fact_key] == dim[dim_key]
+    if dim.count() <= max_broadcast_rows:
+        return facts.join(F.broadcast(dim), cond, how)
+    hot = hot_keys(facts, fact_key)
+    if not hot:
+        return facts.join(dim, cond, how)
+    marked = F.col(fact_key).isin(hot)
+    hot_facts = facts.where(marked)
+    cold_facts = facts.where(~marked | F.col(fact_key).isNull())
+    hot_dim = dim.where(F.col(dim_key).isin(hot))
+    return hot_facts.join(F.broadcast(hot_dim), hot_facts[fact_key] == hot_dim[dim_key], how).unionByName(
+        cold_facts.join(dim, cold_facts[fact_key] == dim[dim_key], how)
+    )

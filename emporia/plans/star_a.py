@@ -29,7 +29,7 @@ from emporia.functions.text import (
     strip_ws,
 )
 from emporia.operators.grouping import dominant_value
-from emporia.operators.joins import broadcast_if_small
+from emporia.operators.joins import broadcast_if_small, dimension_join
 from emporia.operators.keys import with_dense_keys
 from emporia.session import checkpoint_root, spread
 
@@ -257,31 +257,38 @@ def sales_fact(
 ) -> DataFrame:
     """SalesFact: window lines of known customers with their dimension keys.
 
-    Products match on code and description with nulls matching nulls; the
-    date key is the line's day. Re-sent copies stay separate rows. FactID
+    Customers are joined with ``dimension_join``, which keeps a customer
+    holding a large share of the lines out of any single task when the
+    dimension is too large to broadcast. Products match on code and
+    description with nulls matching nulls; the date key is the line's day. Re-sent copies stay separate rows. FactID
     numbers rows by ascending line_no; reports that never read it can skip
     that global numbering with ``with_fact_id=False``. ``wide`` keeps the
     cleaned code and description on the fact.
     """
     known = window_lines.where(F.col("customer_id") != -1)
-    customers = broadcast_if_small(customer_dim.select("CustomerIDOriginal", "CustomerKey"))
+    customers = customer_dim.select("CustomerIDOriginal", "CustomerKey")
     products = broadcast_if_small(product_dim.select("StockCode", "Description", "ProductKey"))
-    joined = known.join(customers, known["customer_id"] == customers["CustomerIDOriginal"]).join(
+    with_customer = dimension_join(known, customers, "customer_id", "CustomerIDOriginal")
+    joined = with_customer.join(
         products,
-        (known["stock_code"] == products["StockCode"])
-        & known["description"].eqNullSafe(products["Description"]),
+        (with_customer["stock_code"] == products["StockCode"])
+        & with_customer["description"].eqNullSafe(products["Description"]),
     )
     fact = joined.select(
-        known["line_no"],
-        known["invoice_no"].alias("InvoiceNo"),
+        with_customer["line_no"],
+        with_customer["invoice_no"].alias("InvoiceNo"),
         "ProductKey",
         "CustomerKey",
-        date_key(F.to_date(known["invoice_ts"])).alias("DateKey"),
-        known["quantity"].alias("Quantity"),
-        known["unit_price"].alias("UnitPrice"),
-        known["total_sales"].alias("TotalSales"),
-        known["country"].alias("Country"),
-        *([known["stock_code"].alias("StockCode"), known["description"].alias("Description")] if wide else []),
+        date_key(F.to_date(with_customer["invoice_ts"])).alias("DateKey"),
+        with_customer["quantity"].alias("Quantity"),
+        with_customer["unit_price"].alias("UnitPrice"),
+        with_customer["total_sales"].alias("TotalSales"),
+        with_customer["country"].alias("Country"),
+        *(
+            [with_customer["stock_code"].alias("StockCode"), with_customer["description"].alias("Description")]
+            if wide
+            else []
+        ),
     )
     extra = ["StockCode", "Description"] if wide else []
     cols = ["InvoiceNo", "ProductKey", "CustomerKey", "DateKey", "Quantity", "UnitPrice", "TotalSales", "Country", *extra]

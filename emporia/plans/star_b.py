@@ -29,7 +29,7 @@ from emporia.functions.text import (
     strip_ws,
 )
 from emporia.operators.grouping import dominant_value
-from emporia.operators.joins import broadcast_if_small
+from emporia.operators.joins import broadcast_if_small, dimension_join
 from emporia.operators.keys import with_dense_keys
 from emporia.session import checkpoint_root, spread
 
@@ -195,16 +195,13 @@ def sales_fact(
     latest_product = broadcast_if_small(
         product_dim.groupBy("stock_code").agg(F.max("product_key").alias("product_key"))
     )
-    customers = broadcast_if_small(
-        customer_dim.where(F.col("customer_key") != 0).select("customer_id", "customer_key")
+    customers = customer_dim.where(F.col("customer_key") != 0).select(
+        F.col("customer_id").alias("__customer"), "customer_key"
     )
     places = broadcast_if_small(geography_dim.select("country", "geography_key"))
     rows = lines.where(F.col("invoice_ts").isNotNull() & F.col("country").isNotNull())
-    joined = (
-        rows.join(latest_product, "stock_code")
-        .join(places, "country")
-        .join(customers, "customer_id", "left")
-    )
+    with_product = rows.join(latest_product, "stock_code").join(places, "country")
+    joined = dimension_join(with_product, customers, "customer_id", "__customer", "left").drop("__customer")
     fact = joined.select(
         "line_no",
         date_key(F.to_date("invoice_ts")).alias("date_key"),

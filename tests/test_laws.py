@@ -69,3 +69,17 @@ def test_report_sinks_round_trip(spark, small_dir):
     report = jobs.preprocessing_report(spark, small_dir, out_dir=f"{folder}/report").first()
     written = spark.read.json(f"{folder}/report/report").first()
     assert written["n_rows"] == report["n_rows"] and list(written["class_labels"]) == list(report["class_labels"])
+
+
+def test_dimension_join_splits_hot_keys(spark):
+    from emporia.operators.joins import dimension_join, hot_keys
+
+    # made-up facts: key 1 holds half the rows
+    facts = spark.createDataFrame([(1 if i % 2 == 0 else i, i) for i in range(2000)], "k long, v long")
+    dim = spark.createDataFrame([(i, f"name{i}") for i in range(2000)], "dk long, name string")
+    assert hot_keys(facts, "k") == [1]
+    split = dimension_join(facts, dim, "k", "dk", max_broadcast_rows=0)
+    plain = facts.join(dim, facts["k"] == dim["dk"])
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    left = dimension_join(facts.union(spark.createDataFrame([(None, -1)], "k long, v long")), dim, "k", "dk", "left", 0)
+    assert left.count() == 2001
