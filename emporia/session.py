@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # let Spark delete checkpoint files it wrote once nothing references them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # streaming state (per-key running totals) kept on local disk, not the heap
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
