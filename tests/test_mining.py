@@ -290,3 +290,22 @@ def test_sampled_silhouette_is_close_to_exact(spark, sf001_dir):
     estimate, scored = silhouette(assigned, M, "cluster", sample_points=800)
     assert 0 < scored < n
     assert estimate == pytest.approx(exact, abs=0.02)
+
+
+def test_separable_classes_are_recovered(spark):
+    from emporia.sources import generate
+
+    # made-up specimens: three well separated classes of 200 rows each
+    specs = [generate.ClassSpec(s.label, s.means, s.stds, 200) for s in generate.EXAMPLE_SPECIMEN_CLASSES]
+    df = features.scale_features(generate.generate_specimens(spark, specs)).persist()
+    fit = fit_kmeans(df, M, 3)
+    assert adjusted_rand_index_value(fit.assign(df), "class", "cluster") > 0.8
+    tagged = df.join(features.train_test_split(df), "id")
+    train = tagged.where(F.col("split") == "train").drop("split")
+    test = tagged.where(F.col("split") == "test").drop("split")
+    for predictions in (
+        classification.tree_predictions(classification.fit_decision_tree(train), test),
+        classification.knn_predictions(train, test),
+    ):
+        scores = macro_metrics(predictions, "class", "prediction").first()
+        assert scores["accuracy"] > 0.9 and scores["f1"] > 0.9
