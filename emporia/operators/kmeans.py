@@ -67,15 +67,21 @@ def fit_kmeans(
     k: int,
     seed: int = 42,
     max_iter: int = 300,
-    max_polish: int = 100,
+    max_polish: int = 300,
+    tol: float = 1e-4,
 ) -> KMeansFit:
-    """Fit k-means on the complete rows of ``columns``."""
+    """Fit k-means on the complete rows of ``columns``.
+
+    MLlib runs until its centres move less than ``tol``; the Lloyd steps that
+    follow continue until no row changes cluster, so the result is an exact
+    fixed point whatever ``tol`` is.
+    """
     cols = list(columns)
     data = df.select(*cols).dropna().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vectors = VectorAssembler(inputCols=cols, outputCol="__features").transform(data)
         model = KMeans(
-            k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__features", initMode="k-means||"
+            k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__features", initMode="k-means||"
         ).fit(vectors)
         centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
         for _ in range(max_polish):
