@@ -17,6 +17,7 @@ def iso_weekday(d: Column) -> Column:
 
 
 def is_weekend(d: Column) -> Column:
+    """1 on Saturday and Sunday, else 0."""
     return F.when(F.weekday(d) >= 5, 1).otherwise(0).cast("int")
 
 

@@ -19,6 +19,7 @@ MONEY = "decimal(18,4)"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

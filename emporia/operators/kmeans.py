@@ -22,6 +22,7 @@ from pyspark.storagelevel import StorageLevel
 
 
 def squared_distance(columns: Sequence[str], centre: Sequence[float]) -> Column:
+    """Squared Euclidean distance of each row to one centre, as a JVM expression."""
     total = None
     for c, v in zip(columns, centre):
         term = (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
@@ -40,12 +41,14 @@ def nearest_centre(columns: Sequence[str], centres: Sequence[Sequence[float]]) -
 
 
 def nearest_squared_distance(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """Squared distance of each row to its nearest centre."""
     dists = [squared_distance(columns, c) for c in centres]
     return F.least(*dists) if len(dists) > 1 else dists[0]
 
 
 @dataclass
 class KMeansFit:
+    """A fitted clustering: sorted centres (index = cluster), sizes and inertia."""
     columns: list[str]
     centres: list[tuple[float, ...]]  # sorted ascending, index = cluster number
     sizes: list[int]

@@ -15,10 +15,12 @@ from emporia.plans.features import LABEL, MEASUREMENTS
 
 
 def kmeans_clusters(df: DataFrame, fit: KMeansFit, key: str = "id") -> DataFrame:
+    """The cluster of every row: (key, cluster)."""
     return fit.assign(df).select(key, "cluster")
 
 
 def kmeans_centres(spark: SparkSession, fit: KMeansFit) -> DataFrame:
+    """One row per cluster: centre coordinates, size and the fit's inertia."""
     rows = [(i, *c, fit.sizes[i], fit.inertia) for i, c in enumerate(fit.centres)]
     schema = ", ".join(["cluster int", *[f"`{c}` double" for c in fit.columns], "size bigint", "inertia double"])
     return spark.createDataFrame(rows, schema)
@@ -82,6 +84,7 @@ def elbow_inertia(
     columns: Sequence[str] = MEASUREMENTS,
     seed: int = 42,
 ) -> DataFrame:
+    """Inertia of one k-means fit per k."""
     rows = [(int(k), fit_kmeans(scaled, columns, k, seed=seed).inertia) for k in ks]
     return spark.createDataFrame(rows, "k int, inertia double")
 
@@ -141,6 +144,7 @@ def pca_projection(df: DataFrame, columns: Sequence[str] = MEASUREMENTS, key: st
 
 
 def pca_variance_ratio(spark: SparkSession, df: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> DataFrame:
+    """Shares of total variance of the first two principal components, and their sum."""
     _, values, _ = _principal_axes(df, columns)
     total = float(np.clip(values, 0, None).sum())
     if total <= 0:

@@ -49,6 +49,7 @@ def _ts_literal(value: datetime) -> Column:
 
 
 def parse_sales_lines(raw: DataFrame) -> DataFrame:
+    """Typed values and the reject reason of every raw line, parsed in parallel."""
     raw = spread(raw)
     return _parse_sales_lines(raw)
 
@@ -111,6 +112,7 @@ def rejected_sales_lines(raw: DataFrame, with_raw_fields: bool = False) -> DataF
 
 @dataclass(frozen=True)
 class WindowBounds:
+    """The trailing-year window: its bounds and how many lines it holds."""
     start: datetime | None
     end: datetime
     lines_in_window: int
@@ -149,6 +151,7 @@ def window_bounds(cleaned: DataFrame, anchor: datetime = DEFAULT_ANCHOR) -> Wind
 
 
 def apply_window(cleaned: DataFrame, bounds: WindowBounds) -> DataFrame:
+    """Cleaned lines inside the window (all of them when the window was empty)."""
     if bounds.everything:
         return cleaned
     return cleaned.where(
@@ -300,6 +303,7 @@ def sales_fact(
 
 @dataclass
 class SalesStar:
+    """The sales-only star's window lines, dimensions, fact and window bounds."""
     window_lines: DataFrame
     customer_dim: DataFrame
     product_dim: DataFrame

@@ -225,6 +225,7 @@ def sales_fact(
 
 @dataclass
 class ReturnsStar:
+    """The returns-aware star's cleaned lines, dimensions and fact."""
     lines: DataFrame
     date_dim: DataFrame
     geography_dim: DataFrame

@@ -114,6 +114,7 @@ def key_coverage(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> Dat
 
 
 def sales_star_key_coverage(tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphaned CustomerKey, ProductKey and DateKey rows of a sales-only star."""
     return key_coverage(
         tables["SalesFact"],
         {

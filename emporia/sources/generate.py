@@ -34,6 +34,7 @@ def normal(seed: int, row: Column, tag: int) -> Column:
 
 @dataclass(frozen=True)
 class ClassSpec:
+    """One generated class: its label, per-column means and deviations, and row count."""
     label: str
     means: tuple[float, ...]
     stds: tuple[float, ...]

@@ -24,6 +24,7 @@ MARKER = "_committed"
 
 
 def new_run_id() -> str:
+    """A run id that sorts by time and cannot collide between runs."""
     return f"{datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 

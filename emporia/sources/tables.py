@@ -60,6 +60,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -72,6 +73,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw invoice extract with its declared schema."""
     return read_table(spark, tables_dir, "invoice_lines")
 
 

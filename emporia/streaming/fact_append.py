@@ -142,6 +142,7 @@ def append_batch(raw_batch: DataFrame, batch_id: int, paths: StreamPaths, load_t
 
 
 def start_fact_append(raw_stream: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Start the continuous append; one ``append_batch`` per micro-batch."""
     writer = raw_stream.writeStream.foreachBatch(lambda df, bid: append_batch(df, bid, paths)).option(
         "checkpointLocation", paths.checkpoint("fact-append")
     )

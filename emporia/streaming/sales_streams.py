@@ -117,6 +117,7 @@ def current_totals(spark: SparkSession, paths: StreamPaths, keys: Sequence[str],
 
 
 def run_to_completion(*queries) -> None:
+    """Wait for each started query to finish reading what has arrived."""
     for q in queries:
         q.awaitTermination()
 
@@ -132,6 +133,7 @@ def net_sales_by_country_quarter_stream(raw_stream: DataFrame, paths: StreamPath
 
 
 def net_sales_by_country_quarter_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Current net sales and line counts per country and quarter."""
     totals = current_totals(
         spark, paths, ["country", "year", "quarter"],
         "country string, year int, quarter int, net_amount decimal(28,4), lines bigint",
@@ -146,6 +148,7 @@ def net_sales_by_country_quarter_report(spark: SparkSession, paths: StreamPaths)
 
 
 def return_rate_by_category_stream(raw_stream: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Running units returned and sold per category of each line's own description."""
     q = F.col("quantity")
     keys = [first_keyword_category(F.col("description")).alias("category")]
     aggs = [
@@ -156,6 +159,7 @@ def return_rate_by_category_stream(raw_stream: DataFrame, paths: StreamPaths, av
 
 
 def return_rate_by_category_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Current units returned, units sold and return rate per category."""
     totals = current_totals(spark, paths, ["category"], "category string, returned bigint, sold bigint")
     returned = F.coalesce(F.col("returned"), F.lit(0)).cast("bigint")
     sold = F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
@@ -180,6 +184,7 @@ def daily_sales_stream(raw_stream: DataFrame, paths: StreamPaths, available_now:
 
 
 def daily_sales_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Current daily lines, invoices, units, net sales and returns."""
     totals = current_totals(
         spark, paths, ["sales_date", "invoice_no"],
         "sales_date date, invoice_no string, lines bigint, units bigint, net_amount decimal(28,4), returns bigint",
