@@ -555,14 +555,16 @@ def stream_net_sales_by_country_quarter(spark: SparkSession, tables_dir: str, ou
 def stream_return_rate_by_category(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Running units sold, units returned and return rate per category, fed by the extract as a stream."""
     paths, source = _stream_setup(spark, tables_dir, out_root, "stream-return-rate")
-    streams.run_to_completion(streams.return_rate_by_category_stream(source, paths))
+    streams.run_to_completion(
+        streams.start_quarantine(source, paths), streams.return_rate_by_category_stream(source, paths)
+    )
     return streams.return_rate_by_category_report(spark, paths)
 
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Running daily lines, invoices, units, net sales and returns, late lines added to their own day."""
     paths, source = _stream_setup(spark, tables_dir, out_root, "stream-daily-sales")
-    streams.run_to_completion(streams.daily_sales_stream(source, paths))
+    streams.run_to_completion(streams.start_quarantine(source, paths), streams.daily_sales_stream(source, paths))
     return streams.daily_sales_report(spark, paths)
 
 
