@@ -227,6 +227,9 @@ def start_hourly_watermarked(
             newest = marks.agg(F.max("newest")).first()[0]
         except AnalysisException:
             newest = None
+        star_b.quarantined_returns_lines(batch).write.mode("overwrite").parquet(
+            f"{paths.quarantine}/batch={batch_id}"
+        )
         lines = star_b.clean_returns_lines(batch).where(F.col("invoice_ts").isNotNull()).persist()
         if newest is None:
             on_time, late = lines, lines.limit(0)

@@ -102,3 +102,10 @@ def test_empty_source_gives_empty_reports(spark):
         assert out.count() == 0, name
     counts = {r["table_name"]: r["row_count"] for r in jobs.stream_fact_append(spark, empty).collect()}
     assert set(counts.values()) == {0}
+
+
+def test_hourly_stream_sets_unparseable_lines_aside(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="emporia-stream-")
+    jobs.stream_hourly_sales_watermarked(spark, odd_dir, out_root=out)
+    expected = duckdb_frame(odd_dir, star_b_sql.STAR_B_CTES + "SELECT count(*) AS n FROM judged WHERE reason IS NOT NULL")
+    assert spark.read.parquet(f"{out}/quarantine").count() == int(expected["n"][0])
