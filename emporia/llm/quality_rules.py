@@ -67,7 +67,11 @@ def _repeated_words(words: Column, width: int) -> Column:
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the measures that the rules read; a null text counts as empty."""
+    """Add the measures that the rules read; a null text counts as empty.
+
+    ``__once`` is a row number. An expression that depends on one is never
+    copied, so filters on the measures do not compute them again.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.length(F.regexp_replace(x, GAP, "")) > 0)
     return (
@@ -78,7 +82,8 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("n_symbols", F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"))
         .withColumn("n_lines", F.size("__lines").cast("long"))
         .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("__lines")))
-        .withColumn("n_repeat_words", _repeated_words(F.col("__words"), WINDOW).cast("long"))
+        .withColumn("n_repeat_words", bind(F.col("__words"), lambda w: _repeated_words(w, WINDOW)).cast("long"))
+        .withColumn("__once", F.monotonically_increasing_id())
         .drop("__words", "__lines")
     )
 
@@ -134,8 +139,8 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
     return (
         measured.join(renamed, F.col(host) == F.col("__host"), "left")
         .withColumn("base_failed", base)
-        .withColumn("kept", ~F.col("base_failed") & ~broken)
-        .drop("__host", *[f"__{r}" for r in HOST_RULES])
+        .withColumn("kept", ~F.col("base_failed") & ~broken & (F.col("__once") >= 0))
+        .drop("__once", "__host", *[f"__{r}" for r in HOST_RULES])
     )
 
 
