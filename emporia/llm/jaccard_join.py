@@ -39,6 +39,12 @@ WORDS, PERCENT = 5, 80
 # apart; beyond them frequent shingles are treated as rare, which costs time, not links.
 FREQUENT, MOST_FREQUENT = 16, 1_000_000
 BUFFER = 1_000_000
+# Times that everybody is compared with one set per key, another one each time.
+ROUNDS = 3
+# The place of a key that is a single shingle: it counts for every pair.
+ANY_PLACE = -float(1 << 40)
+# What an entry under a key tells about its set.
+FIELDS = ("set_id", "n", "alone", "place", "root")
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -104,21 +110,31 @@ class SizeClasses:
         return 2 * self.largest[number] * (100 - self.percent) // (100 + self.percent) + 1
 
 
-def join_keys(shingles: np.ndarray, frequent: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """The keys of a set; ``frequent`` marks its frequent shingles. Similar sets share a key."""
+def join_keys(shingles: np.ndarray, frequent: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, np.ndarray, int]:
+    """The keys of a set, the place of each key, and how many rare shingles stand alone.
+
+    ``frequent`` marks the frequent shingles. Similar sets share a rare
+    shingle that is a key, or else none of their rare shingles at all. In the
+    second case their frequent ones differ in so many fewer places, and of the
+    combinations only the first few are needed: a pair counts under a key if
+    its place and what stands alone in both stay within the shingles in which
+    the two may differ. Half a place more marks the keys that are there to meet
+    larger sets; two sets that both have such a key meet under another one.
+    """
     needed = prefix_length(len(shingles), classes.percent)
     rare = shingles[~frequent][:needed]
     if len(rare) == needed:
-        return rare
-    common = shingles[frequent]
-    own = classes.of(len(shingles))
-    keys = [rare]
+        return rare, np.full(needed, ANY_PLACE), 0
+    common, own = shingles[frequent], classes.of(len(shingles))
+    keys, places = [rare], [np.full(len(rare), ANY_PLACE)]
     for number in (own, own + 1):
         parts = classes.parts(number)
         combined = np.arange(parts, dtype=np.uint64) + np.uint64(number << 32)
         np.add.at(combined, (mix(common + np.uint64(number)) % np.uint64(parts)).astype(np.int64), common * _ODD[62])
-        keys.append(mix(combined ^ _ODD[61]))
-    return np.concatenate(keys)
+        used = max(0, parts - len(rare))
+        keys.append(mix(combined[:used] ^ _ODD[61]))
+        places.append(np.arange(used) + (0.5 if number > own else 0.0))
+    return np.concatenate(keys), np.concatenate(places), len(rare)
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
@@ -137,12 +153,34 @@ def differing_bits(one: bytes, other: bytes) -> int:
     return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
 
 
-def _heads(words: int, percent: int):
-    def heads(texts: pd.Series) -> pd.Series:
-        sets = shingle_sets(texts.tolist(), words)
-        return pd.Series([s[: 5 * prefix_length(len(s), percent) // 2 + 8].view(np.int64) for s in sets], dtype=object)
+def _is_in(known: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Which shingles are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(shingles), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
+
+
+def _to_count(words: int, percent: int, frequent=None):
+    """Shingles whose frequency matters: the first ones of a set by hash, with some to spare.
+
+    Given those found frequent so far, the others of the sets where too few of
+    the first ones are rare.
+    """
+
+    def to_count(texts: pd.Series) -> pd.Series:
+        found = []
+        for shingles in shingle_sets(texts.tolist(), words):
+            needed = prefix_length(len(shingles), percent)
+            first = 2 * needed + 8
+            if frequent is None:
+                found.append(shingles[:first])
+            elif first - _is_in(frequent.value, shingles[:first]).sum() < needed:
+                found.append(shingles[first:])
+            else:
+                found.append(shingles[:0])
+        return pd.Series([s.view(np.int64) for s in found], dtype=object)
 
-    return heads
+    return to_count
 
 
 def _profiles(words: int, percent: int, frequent):
@@ -152,15 +190,14 @@ def _profiles(words: int, percent: int, frequent):
             rows = []
             for shingles in shingle_sets(batch["bytes"].tolist(), words):
                 if not len(shingles):
-                    rows.append((0, 0, None, None))
+                    rows.append((0, 0, None, None, 0, None))
                     continue
-                place = np.minimum(np.searchsorted(known, shingles), max(0, len(known) - 1))
-                is_frequent = known[place] == shingles if len(known) else np.zeros(len(shingles), dtype=bool)
+                is_frequent = _is_in(known, shingles)
                 order = np.arange(1, len(shingles) + 1, dtype=np.uint64) * _ODD[60]
                 set_id = mix(np.array([mix(shingles ^ order).sum(dtype=np.uint64)], dtype=np.uint64)).view(np.int64)[0]
-                keys = join_keys(shingles, is_frequent, classes).view(np.int64)
-                rows.append((int(set_id), len(shingles), keys, parity_bits(shingles)))
-            out = pd.DataFrame(rows, columns=["set_id", "n", "keys", "bits"])
+                keys, places, alone = join_keys(shingles, is_frequent, classes)
+                rows.append((int(set_id), len(shingles), keys.view(np.int64), places, alone, parity_bits(shingles)))
+            out = pd.DataFrame(rows, columns=["set_id", "n", "keys", "places", "alone", "bits"])
             yield out.assign(key=batch["key"].to_numpy(), doc_id=batch["doc_id"].to_numpy())
 
     return profiles
@@ -213,26 +250,32 @@ class SimilarityJoin:
         self.texts = docs.select(
             text_key().alias("key"), F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).cast("binary").alias("bytes")
         )
-        fields = "set_id long, n long, keys array<long>, bits binary, key long, doc_id string"
-        frequent = docs.sparkSession.sparkContext.broadcast(self._frequent())
-        profiles = self.texts.mapInPandas(_profiles(words, percent, frequent), schema=fields)
+        fields = "set_id long, n long, keys array<long>, places array<double>, alone long, bits binary, key long, doc_id string"
+        profiles = self.texts.mapInPandas(_profiles(words, percent, self._frequent()), schema=fields)
         self.profiles = pin(profiles.withColumn("doc_id", F.col("doc_id").cast("long")))
-
-    def _frequent(self) -> np.ndarray:
-        """The most frequent shingles among those that come first by hash, sorted."""
-        heads = F.pandas_udf(_heads(self.words, self.percent), "array<long>")
-        counts = self.texts.select(F.explode(heads("bytes")).alias("shingle")).groupBy("shingle").count()
-        often = counts.where(F.col("count") > FREQUENT).orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT)
-        return np.sort(often.select("shingle").toPandas()["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+        # one row for each distinct set; ``key`` finds a text that has it
+        sets = self.profiles.where("n > 0").groupBy("set_id")
+        self.cards = pin(sets.agg(F.min("bits").alias("bits"), F.min("key").alias("key"), F.min("doc_id").alias("lowest")))
+
+    def _frequent(self):
+        """The most frequent shingles among those that may become keys, sorted, on every executor."""
+        context = self.texts.sparkSession.sparkContext
+        known, sent = np.empty(0, dtype=np.uint64), None
+        for _ in range(2):
+            to_count = F.pandas_udf(_to_count(self.words, self.percent, sent), "array<long>")
+            counts = self.texts.select(F.explode(to_count("bytes")).alias("shingle")).groupBy("shingle").count()
+            often = counts.where(F.col("count") > FREQUENT).orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT)
+            found = often.select("shingle").toPandas()["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
+            known = np.union1d(known, found)
+            sent = context.broadcast(known)
+        return sent
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a``, ``b`` (with set sizes ``na``, ``nb``) that are similar enough."""
-        low, high = F.least("na", "nb"), F.greatest("na", "nb")
-        pairs = pairs.where(100 * low >= self.percent * high).distinct()
+        pairs = pairs.distinct()
         may_match = F.pandas_udf(_may_match(self.percent), "boolean")
-        cards = self.profiles.where("n > 0").groupBy("set_id").agg(F.min("bits").alias("bits"), F.min("key").alias("key"))
-        one = cards.select(F.col("set_id").alias("a"), F.col("bits").alias("bits_a"), F.col("key").alias("key_a"))
-        other = cards.select(F.col("set_id").alias("b"), F.col("bits").alias("bits_b"), F.col("key").alias("key_b"))
+        one = self.cards.select(F.col("set_id").alias("a"), F.col("bits").alias("bits_a"), F.col("key").alias("key_a"))
+        other = self.cards.select(F.col("set_id").alias("b"), F.col("bits").alias("bits_b"), F.col("key").alias("key_b"))
         close = pin(
             pairs.join(one, "a").join(other, "b")
             .where(may_match("bits_a", "bits_b", F.col("na") + F.col("nb")))
@@ -249,34 +292,48 @@ class SimilarityJoin:
         shared = F.size(F.array_intersect("set_a", "set_b"))
         return both.where(100 * shared >= self.percent * (F.col("na") + F.col("nb") - shared)).select("a", "b")
 
+    def _candidates(self, one: DataFrame, other: DataFrame) -> DataFrame:
+        """Sets of different groups that meet under a key and can be similar, as far as their sizes tell."""
+        a, b = (x.select("join_key", *[F.col(c).alias(f"{c}_{s}") for c in FIELDS]) for x, s in ((one, "a"), (other, "b")))
+        place = F.least("place_a", "place_b")
+        can_match = (
+            (F.col("root_a") != F.col("root_b"))
+            & (100 * F.col("n_a") >= self.percent * F.col("n_b"))
+            & (100 * F.col("n_b") >= self.percent * F.col("n_a"))
+            & ((100 + self.percent) * (place + F.col("alone_a") + F.col("alone_b")) <= (100 - self.percent) * (F.col("n_a") + F.col("n_b")))
+            & (place == F.floor(place))
+        )
+        pairs = a.join(b, "join_key").where(can_match)
+        return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), F.col("n_a").alias("na"), F.col("n_b").alias("nb"))
+
     def links(self) -> DataFrame:
         """Verified links ``a``, ``b`` between sets, enough of them to connect all that are linked."""
-        entries = self.profiles.select("set_id", "n", F.explode("keys").alias("join_key"))
-        shared = (
-            entries.groupBy("join_key").agg(F.min("set_id").alias("pivot"), F.min_by("n", "set_id").alias("np"), F.max("set_id").alias("top"))
-            .where("pivot != top")
-            .drop("top")
-        )
-        entries = pin(entries.join(small_side(pin(shared)), "join_key").distinct())
-        to_pivot = entries.where("set_id != pivot").select(
-            F.col("pivot").alias("a"), F.col("set_id").alias("b"), F.col("np").alias("na"), F.col("n").alias("nb")
-        )
-        links = pin(self._verified(to_pivot))
-        if not links.isEmpty():
-            entries = entries.join(connected(links), F.col("set_id") == F.col("node"), "left")
-        else:
-            entries = entries.withColumn("root", F.lit(None).cast("long"))
-        entries = entries.select("join_key", "set_id", "n", "pivot", F.coalesce("root", "set_id").alias("root"))
-        # what is left under a key: sets of different groups, neither of them the pivot
-        rest = entries.where("set_id != pivot")
-        open_keys = (
-            rest.groupBy("join_key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        )
-        rest = pin(rest.join(small_side(pin(open_keys.select("join_key"))), "join_key").select("join_key", "set_id", "n", "root"))
-        one, other = rest.toDF("join_key", "a", "na", "root_a"), rest.toDF("join_key", "b", "nb", "root_b")
-        alike = (100 * F.col("na") >= self.percent * F.col("nb")) & (100 * F.col("nb") >= self.percent * F.col("na"))
-        across = one.join(other, "join_key").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & alike)
-        return links.union(self._verified(across.select("a", "b", "na", "nb")))
+        keys = self.profiles.select("doc_id", "set_id", "n", "alone", F.explode(F.arrays_zip("keys", "places")).alias("x"))
+        own = ["set_id", "n", "alone", F.col("x.keys").alias("join_key"), F.col("x.places").alias("place")]
+        entries = keys.select("doc_id", *own)
+        shared = entries.join(small_side(self._open(entries, "set_id")), "join_key")
+        entries = pin(shared.groupBy("join_key", "set_id", "n", "alone", "place").agg(F.min("doc_id").alias("doc_id")))
+        links, grouped = None, entries.withColumn("root", F.col("set_id"))
+        for number in range(ROUNDS):
+            grouped = grouped.join(small_side(self._open(grouped, "root")), "join_key")
+            # first the oldest document, as copies mostly come after their original
+            order = F.xxhash64("set_id", F.lit(number)) if number else F.coalesce("doc_id", F.lit(2**62))
+            chosen = F.min_by(F.struct(*FIELDS), order).alias("x")
+            pivots = grouped.groupBy("join_key").agg(chosen).select("join_key", "x.*")
+            found = pin(self._verified(self._candidates(pivots, grouped)))
+            links = found if links is None else links.union(found)
+            if not found.isEmpty():
+                roots = connected(links)
+                grouped = entries.join(roots, F.col("set_id") == F.col("node"), "left")
+                grouped = pin(grouped.select(*entries.columns, F.coalesce("root", "set_id").alias("root")))
+        rest = pin(grouped.join(small_side(self._open(grouped, "root")), "join_key"))
+        return links.union(self._verified(self._candidates(rest, rest).where("a < b")))
+
+    @staticmethod
+    def _open(entries: DataFrame, what: str) -> DataFrame:
+        """The keys under which ``what`` has more than one value."""
+        spread = entries.groupBy("join_key").agg(F.min(what).alias("low"), F.max(what).alias("high"))
+        return pin(spread.where("low != high").select("join_key"))
 
     def groups(self) -> DataFrame:
         """``doc_id``, ``key``, ``n_shingles`` and ``component_id`` of every document.
@@ -284,7 +341,7 @@ class SimilarityJoin:
         The component is the smallest id that links lead to. A document without
         words is linked with nothing.
         """
-        lowest = pin(self.profiles.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("lowest")))
+        lowest = self.cards.select("set_id", "lowest")
         links = pin(self.links())
         if links.isEmpty():
             named = lowest.withColumn("component", F.col("lowest"))
