@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # A plain decimal: optional minus sign, digits, optional fraction (12, -3, 2.70).
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
-# The one timestamp layout raw extracts may use: yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# The one timestamp layout raw extracts may use: yyyy-MM-dd HH:mm:ss, from year 1 and
+# without leap seconds. Nothing may follow, not even a line feed.
+TIMESTAMP_LAYOUT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 MONEY = "decimal(18,4)"
 
@@ -33,11 +34,6 @@ def strip_ws(c: str | Column) -> Column:
     return F.trim(col(c), F.lit(WHITE_SPACE))
 
 
-def is_plain_decimal(c: str | Column) -> Column:
-    """True when the trimmed text is a plain decimal; null for null input."""
-    return strip_ws(c).rlike(PLAIN_DECIMAL)
-
-
 def parse_whole_number(c: str | Column) -> Column:
     """Parse a plain decimal and truncate it toward zero to a bigint.
 
@@ -55,6 +51,11 @@ def parse_money(c: str | Column) -> Column:
     return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast(MONEY))
 
 
+def line_amount(quantity: str | Column, price: str | Column) -> Column:
+    """Quantity times price as money; null when it does not fit."""
+    return F.try_multiply(col(quantity), col(price)).try_cast(MONEY)
+
+
 def parse_timestamp_strict(c: str | Column) -> Column:
     """Parse exactly 'yyyy-MM-dd HH:mm:ss' into timestamp_ntz.
 

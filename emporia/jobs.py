@@ -9,6 +9,7 @@ model fits) run those Spark jobs before returning.
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -610,15 +611,19 @@ def generate_specimens(spark: SparkSession, tables_dir: str, rows: int | None =
         *[F.avg(c).alias(f"m_{c}") for c in cols],
         *[F.coalesce(F.stddev_samp(c), F.lit(0.0)).alias(f"s_{c}") for c in cols],
     ).collect()
-    total = sum(r["n"] for r in stats) or 1
+    stats.sort(key=lambda r: r["class"])
+    ends = list(accumulate(r["n"] for r in stats))
+    if rows is not None and ends:
+        ends = [rows * end // ends[-1] for end in ends]
+    sizes = [end - start for start, end in zip([0, *ends], ends)]
     specs = [
         generate.ClassSpec(
             r["class"],
             tuple(float(r[f"m_{c}"]) for c in cols),
             tuple(float(r[f"s_{c}"]) for c in cols),
-            int(r["n"] if rows is None else round(rows * r["n"] / total)),
+            size,
         )
-        for r in sorted(stats, key=lambda r: r["class"])
+        for r, size in zip(stats, sizes)
     ]
     return generate.generate_specimens(spark, specs, cols, seed)
 

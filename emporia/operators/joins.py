@@ -21,7 +21,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def hot_keys(facts: DataFrame, key: str, share: float | None = None, limit: int = 10_000) -> list:
+def hot_keys(facts: DataFrame, key: str, share: float | None = None) -> list:
     """Keys holding more than ``share`` of the rows (default: half a shuffle partition's share).
 
     One partially aggregated count; at most 1 / share keys can qualify, so the
@@ -33,7 +33,7 @@ def hot_keys(facts: DataFrame, key: str, share: float | None = None, limit: int
     total = counts.agg(F.sum("__n")).first()[0] or 0
     if total == 0:
         return []
-    rows = counts.where(F.col("__n") > F.lit(share * total)).limit(limit).collect()
+    rows = counts.where(F.col("__n") > F.lit(share * total)).collect()
     return [r[key] for r in rows]
 
 

@@ -86,19 +86,24 @@ def fit_kmeans(
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__features", initMode="k-means||"
         ).fit(vectors)
-        centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+        centres = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
         for _ in range(max_polish):
             stats = _means(data, cols, centres)
             empty = [i for i in range(len(centres)) if i not in stats]
             if empty:
-                centres = _reseed(data, cols, centres, empty, stats)
+                centres = sorted(_reseed(data, cols, centres, empty, stats))
                 continue
-            moved = [stats[i][1] for i in range(len(centres))]
-            changed = data.where(nearest_centre(cols, moved) != nearest_centre(cols, centres)).limit(1).count()
+            # ties go to the lower number, so numbers must be final before rows are compared
+            means = [stats[i][1] for i in range(len(centres))]
+            moved = sorted(means)
+            settled = moved == means and data.where(
+                nearest_centre(cols, moved) != nearest_centre(cols, centres)
+            ).isEmpty()
             centres = moved
-            if changed == 0:
+            if settled:
                 break
-        centres = sorted(centres)
+        else:
+            raise RuntimeError(f"k-means is not at a fixed point after {max_polish} steps")
         stats = _means(data, cols, centres)
         sizes = [stats.get(i, (0, None))[0] for i in range(len(centres))]
         inertia = data.agg(F.sum(nearest_squared_distance(cols, centres))).first()[0]

@@ -128,13 +128,9 @@ def feature_ranges(df: DataFrame, columns: Sequence[str] = MEASUREMENTS, places:
     return row.select(F.inline(pairs))
 
 
-def one_hot(
-    df: DataFrame, label: str = LABEL, prefix: str = "class_", key: str = "id", max_categories: int = 10_000
-) -> DataFrame:
+def one_hot(df: DataFrame, label: str = LABEL, prefix: str = "class_", key: str = "id") -> DataFrame:
     """One 0.0/1.0 column per distinct label, sorted, none dropped."""
-    values = [r[0] for r in df.select(label).distinct().limit(max_categories + 1).collect()]
-    if len(values) > max_categories:
-        raise ValueError(f"more than {max_categories} categories in {label}")
+    values = [r[0] for r in df.select(label).distinct().collect()]
     values = sorted(v for v in values if v is not None)
     return df.select(
         key, *[(F.col(label) == F.lit(v)).cast("double").alias(f"{prefix}{v}") for v in values]
@@ -166,6 +162,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = MEASUREMENTS) ->
     Null when either column has zero variance. One aggregate computes all pairs.
     """
     aggs = [F.stddev_pop(c).alias(f"sd_{i}") for i, c in enumerate(columns)]
+    # rounding can leave a constant column a tiny deviation, but never two values
+    aggs += [(F.min(c) == F.max(c)).alias(f"flat_{i}") for i, c in enumerate(columns)]
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             if i < j:
@@ -175,7 +173,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = MEASUREMENTS) ->
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             lo, hi = min(i, j), max(i, j)
-            flat = (F.col(f"sd_{i}") == 0) | (F.col(f"sd_{j}") == 0)
+            flat = F.col(f"flat_{i}") | F.col(f"flat_{j}")
             if i == j:
                 pearson = F.when(F.col(f"sd_{i}").isNotNull(), F.lit(1.0))
             else:

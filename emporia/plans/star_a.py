@@ -23,6 +23,7 @@ from emporia.functions.calendar import date_key, iso_weekday, is_weekend, short_
 from emporia.functions.categories import ELECTRONICS_KEYWORDS, keyword_flag
 from emporia.functions.text import (
     MONEY,
+    line_amount,
     parse_money,
     parse_timestamp_strict,
     parse_whole_number,
@@ -41,6 +42,7 @@ REJECT_MISSING = "missing_field"
 REJECT_BAD_DATE = "bad_date"
 REJECT_NEGATIVE_QUANTITY = "negative_quantity"
 REJECT_NONPOSITIVE_PRICE = "nonpositive_price"
+REJECT_AMOUNT = "amount_too_large"
 
 
 def _ts_literal(value: datetime) -> Column:
@@ -59,7 +61,7 @@ def _parse_sales_lines(raw: DataFrame) -> DataFrame:
 
     The reason is the first rule the line fails: a required field missing, a
     date not in the one accepted layout, a negative quantity, a price not
-    above zero. Unparseable quantities and prices count as 0.
+    above zero, an amount too large to hold. Unparseable quantities and prices count as 0.
     """
     required = ["invoice_no", "stock_code", "quantity", "unit_price", "invoice_date"]
     missing = F.lit(False)
@@ -73,6 +75,7 @@ def _parse_sales_lines(raw: DataFrame) -> DataFrame:
         .when(F.col("invoice_ts").isNull(), F.lit(REJECT_BAD_DATE))
         .when(F.col("qty") < 0, F.lit(REJECT_NEGATIVE_QUANTITY))
         .when(F.col("price") <= 0, F.lit(REJECT_NONPOSITIVE_PRICE))
+        .when(line_amount("qty", "price").isNull(), F.lit(REJECT_AMOUNT))
     )
     return (
         raw.withColumn("invoice_ts", ts)
@@ -93,7 +96,7 @@ def _clean_projection(parsed: DataFrame) -> DataFrame:
         F.col("price").alias("unit_price"),
         F.coalesce(F.col("customer_id"), F.lit(-1).cast("bigint")).alias("customer_id"),
         strip_ws("country").alias("country"),
-        (F.col("qty") * F.col("price")).cast(MONEY).alias("total_sales"),
+        line_amount("qty", "price").alias("total_sales"),
     )
 
 

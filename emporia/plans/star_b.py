@@ -23,6 +23,7 @@ from emporia.functions.calendar import date_key, full_month_name, iso_weekday, i
 from emporia.functions.categories import PRODUCT_FAMILY_KEYWORDS, first_keyword_category
 from emporia.functions.text import (
     MONEY,
+    line_amount,
     parse_money,
     parse_timestamp_strict,
     parse_whole_number,
@@ -36,6 +37,7 @@ from emporia.session import checkpoint_root, spread
 QUARANTINE_QUANTITY = "bad_quantity"
 QUARANTINE_PRICE = "bad_price"
 QUARANTINE_DATE = "bad_date"
+QUARANTINE_AMOUNT = "amount_too_large"
 
 
 def parse_returns_lines(raw: DataFrame) -> DataFrame:
@@ -53,6 +55,7 @@ def parse_returns_lines(raw: DataFrame) -> DataFrame:
         F.when(F.col("quantity").isNotNull() & F.col("qty").isNull(), F.lit(QUARANTINE_QUANTITY))
         .when(F.col("unit_price").isNotNull() & F.col("price").isNull(), F.lit(QUARANTINE_PRICE))
         .when(F.col("invoice_date").isNotNull() & F.col("invoice_ts").isNull(), F.lit(QUARANTINE_DATE))
+        .when((F.col("qty") + F.col("price")).isNotNull() & line_amount("qty", "price").isNull(), F.lit(QUARANTINE_AMOUNT))
     )
     return (
         keyed.withColumn("qty", qty)
@@ -63,7 +66,7 @@ def parse_returns_lines(raw: DataFrame) -> DataFrame:
 
 
 def _returns_projection(parsed: DataFrame) -> DataFrame:
-    amount = (F.col("qty") * F.col("price")).cast(MONEY)
+    amount = line_amount("qty", "price")
     return parsed.select(
         "line_no",
         strip_ws("invoice_no").alias("invoice_no"),

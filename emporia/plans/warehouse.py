@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia.plans import olap, star_a, star_b
 from emporia.session import checkpoint_root
-from emporia.sources.star_store import publish_star, read_star_table
+from emporia.sources.star_store import latest_run, publish_star, read_star_table
 
 SALES_STAR_TABLES = ("CustomerDim", "ProductDim", "TimeDim", "SalesFact")
 RETURNS_STAR_TABLES = ("DimDate", "DimGeography", "DimProduct", "DimCustomer", "FactSales")
@@ -56,7 +56,8 @@ def load_sales_star(raw: DataFrame, root: str, anchor: datetime = star_a.DEFAULT
 
 def read_sales_star(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
     """The newest stored sales-only star; a missing table maps to None."""
-    tables = {name: read_star_table(spark, root, name) for name in SALES_STAR_TABLES}
+    folder = latest_run(spark, root)  # once, so that a load in between cannot mix two stars
+    tables = {name: read_star_table(spark, root, name, folder) for name in SALES_STAR_TABLES}
     if tables["SalesFact"] is not None:
         tables["SalesFact"] = tables["SalesFact"].drop("SalesMonth")
     return tables

@@ -41,18 +41,9 @@ class ClassSpec:
     rows: int
 
 
-# Per-class normal distributions of the small labelled example: label, the
-# means and the standard deviations of the four measurements.
-EXAMPLE_SPECIMEN_CLASSES = (
-    ClassSpec("setosa_like", (5.0, 3.5, 1.5, 0.25), (0.25, 0.20, 0.15, 0.05), 50),
-    ClassSpec("versicolor_like", (6.0, 2.8, 4.2, 1.30), (0.30, 0.25, 0.30, 0.10), 50),
-    ClassSpec("virginica_like", (6.5, 3.0, 5.5, 2.00), (0.35, 0.25, 0.35, 0.15), 50),
-)
-
-
 def generate_specimens(
     spark: SparkSession,
-    classes: Sequence[ClassSpec] = EXAMPLE_SPECIMEN_CLASSES,
+    classes: Sequence[ClassSpec],
     columns: Sequence[str] = MEASUREMENTS,
     seed: int = 42,
     num_partitions: int | None = None,
@@ -85,20 +76,11 @@ def generate_specimens(
     return ids.select(*out)
 
 
-# The grocery pool of the small basket example, and its item groups with the
-# probability that each group is added to a basket.
-EXAMPLE_ITEM_POOL = (
-    "milk", "bread", "butter", "cheese", "eggs", "beer", "diapers", "apples", "bananas", "cereal",
-    "chicken", "rice", "pasta", "tomatoes", "onions", "yogurt", "chips", "soda", "coffee", "tea",
-)
-EXAMPLE_ITEM_GROUPS = ((("milk", "bread"), 0.4), (("beer", "diapers"), 0.25), (("coffee", "tea"), 0.3))
-
-
 def generate_baskets(
     spark: SparkSession,
     n: int,
-    pool: Sequence[str] = EXAMPLE_ITEM_POOL,
-    groups: Sequence[tuple[Sequence[str], float]] = EXAMPLE_ITEM_GROUPS,
+    pool: Sequence[str],
+    groups: Sequence[tuple[Sequence[str], float]] = (),
     min_items: int = 3,
     max_items: int = 8,
     seed: int = 42,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ MARKER = "_committed"
 
 def new_run_id() -> str:
     """A run id that sorts by time and cannot collide between runs."""
-    return f"{datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def publish_star(
@@ -59,7 +59,7 @@ def publish_star(
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{folder}/{name}")
     marker = spark.createDataFrame(
-        [(run_id, json.dumps(sorted(tables)), datetime.now().isoformat())],
+        [(run_id, json.dumps(sorted(tables)), datetime.now(timezone.utc).isoformat())],
         "run_id string, tables string, committed_at string",
     )
     marker.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MARKER}")
@@ -80,9 +80,13 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/run-{row['run_id']}"
 
 
-def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """One table of the newest committed star, or None when it is absent."""
-    folder = latest_run(spark, root)
+def read_star_table(spark: SparkSession, root: str, name: str, folder: str | None = None) -> DataFrame | None:
+    """One table of a committed star, or None when it is absent.
+
+    ``folder`` is the star's run folder, the newest one by default. Look it up
+    once and pass it on to read several tables of the same star.
+    """
+    folder = folder or latest_run(spark, root)
     if folder is None:
         return None
     try:

@@ -75,8 +75,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_raw_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw invoice extract with its declared schema."""
     return read_table(spark, tables_dir, "invoice_lines")
-
-
-def strip_column_names(df: DataFrame) -> DataFrame:
-    """Drop white space around column names, as spreadsheet headers often carry it."""
-    return df.toDF(*[c.strip() for c in df.columns])

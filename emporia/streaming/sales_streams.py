@@ -61,13 +61,16 @@ def read_extract_stream(
 ) -> DataFrame:
     """Raw extract files arriving in ``source_dir``, read in arrival order.
 
+    ``file_pattern`` may match files, or folders of part files as Spark writes
+    them; all parts of a matching folder are read.
+
     By default each micro-batch takes every file that has arrived;
     ``files_per_batch`` caps that to bound the size of a batch.
     """
-    reader = spark.readStream.schema(RAW_EXTRACT_SCHEMA).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(RAW_EXTRACT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_pattern}")
 
 
 def _changelog_writer(target: str) -> Callable[[DataFrame, int], None]:

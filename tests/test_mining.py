@@ -298,7 +298,8 @@ def test_separable_classes_are_recovered(spark):
     from emporia.sources import generate
 
     # made-up specimens: three well separated classes of 200 rows each
-    specs = [generate.ClassSpec(s.label, s.means, s.stds, 200) for s in generate.EXAMPLE_SPECIMEN_CLASSES]
+    # made up for the test: three classes far apart
+    specs = [generate.ClassSpec(f"kind_{i}", (2.0 + 3 * i, 3.0, 1.0 + 2 * i, 0.5 + i), (0.2, 0.2, 0.2, 0.1), 200) for i in range(3)]
     df = features.scale_features(generate.generate_specimens(spark, specs)).persist()
     fit = fit_kmeans(df, M, 3)
     assert adjusted_rand_index_value(fit.assign(df), "class", "cluster") > 0.8
