@@ -23,6 +23,7 @@ sets. Documents with equal sets are one class throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -313,21 +314,22 @@ class SimilarityJoin:
         entries = keys.select("doc_id", *own)
         shared = entries.join(small_side(self._open(entries, "set_id")), "join_key")
         entries = pin(shared.groupBy("join_key", "set_id", "n", "alone", "place").agg(F.min("doc_id").alias("doc_id")))
-        links, grouped = None, entries.withColumn("root", F.col("set_id"))
+        links: list[DataFrame] = []
+        rest = entries.withColumn("root", F.col("set_id"))
         for number in range(ROUNDS):
-            grouped = grouped.join(small_side(self._open(grouped, "root")), "join_key")
             # first the oldest document, as copies mostly come after their original
             order = F.xxhash64("set_id", F.lit(number)) if number else F.coalesce("doc_id", F.lit(2**62))
-            chosen = F.min_by(F.struct(*FIELDS), order).alias("x")
-            pivots = grouped.groupBy("join_key").agg(chosen).select("join_key", "x.*")
-            found = pin(self._verified(self._candidates(pivots, grouped)))
-            links = found if links is None else links.union(found)
-            if not found.isEmpty():
-                roots = connected(links)
-                grouped = entries.join(roots, F.col("set_id") == F.col("node"), "left")
-                grouped = pin(grouped.select(*entries.columns, F.coalesce("root", "set_id").alias("root")))
-        rest = pin(grouped.join(small_side(self._open(grouped, "root")), "join_key"))
-        return links.union(self._verified(self._candidates(rest, rest).where("a < b")))
+            pivots = rest.groupBy("join_key").agg(F.min_by(F.struct(*FIELDS), order).alias("x")).select("join_key", "x.*")
+            found = pin(self._verified(self._candidates(pivots, rest)))
+            if found.isEmpty():
+                continue
+            links.append(found)
+            roots = connected(reduce(DataFrame.union, links))
+            named = entries.join(roots, F.col("set_id") == F.col("node"), "left")
+            named = pin(named.select(*entries.columns, F.coalesce("root", "set_id").alias("root")))
+            rest = pin(named.join(small_side(self._open(named, "root")), "join_key"))
+        links.append(self._verified(self._candidates(rest, rest).where("a < b")))
+        return reduce(DataFrame.union, links)
 
     @staticmethod
     def _open(entries: DataFrame, what: str) -> DataFrame:
