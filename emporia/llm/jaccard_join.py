@@ -41,7 +41,7 @@ WORDS, PERCENT = 5, 80
 FREQUENT, MOST_FREQUENT = 16, 1_000_000
 BUFFER = 1_000_000
 # Times that everybody is compared with one set per key, another one each time.
-ROUNDS = 3
+ROUNDS = 2
 # The place of a key that is a single shingle: it counts for every pair.
 ANY_PLACE = -float(1 << 40)
 # What an entry under a key tells about its set.
