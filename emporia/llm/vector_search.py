@@ -137,7 +137,8 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     blocks = max(1, -(-counts["q"] // QUERY_BLOCK))
 
     dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    queries = dealt.where("query").drop("query")
+    # columns of their own, as both sides come from one table
+    queries = dealt.where("query").select(*[F.col(c).alias(c) for c in ("vec_id", "vector", "dim", "shard")])
     rows = dealt.drop("query")
     search = _search(k)
 
@@ -152,7 +153,7 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         )
         others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("shard"))
         sent = floors.select(
-            "vec_id", "vector", "dim", "floor", F.explode(others).alias("shard"),
+            *[F.col(c).alias(c) for c in ("vec_id", "vector", "dim", "floor")], F.explode(others).alias("shard"),
             F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
         )
         met = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
