@@ -274,15 +274,17 @@ def test_approx_quartiles_are_within_rank_error(spark, sf001_dir):
 def test_generators_ignore_partitioning(spark):
     from emporia.sources import generate
 
-    a = spark_rows(generate.generate_specimens(spark, num_partitions=1)).sort_values("id").reset_index(drop=True)
-    b = spark_rows(generate.generate_specimens(spark, num_partitions=7)).sort_values("id").reset_index(drop=True)
+    # classes and items are made up for the test
+    kinds = [generate.ClassSpec(f"kind_{i}", (5.0 + i, 3.0, 1.5 + 2 * i, 0.5), (0.2,) * 4, 50) for i in range(3)]
+    a = spark_rows(generate.generate_specimens(spark, kinds, num_partitions=1)).sort_values("id").reset_index(drop=True)
+    b = spark_rows(generate.generate_specimens(spark, kinds, num_partitions=7)).sort_values("id").reset_index(drop=True)
     assert a.equals(b) and len(a) == 150
     means = a.groupby("class")["petal_length_cm"].mean()
-    assert means["setosa_like"] == pytest.approx(1.5, abs=0.1) and means["virginica_like"] == pytest.approx(5.5, abs=0.2)
-    baskets = spark_rows(generate.generate_baskets(spark, 400))
+    assert means["kind_0"] == pytest.approx(1.5, abs=0.15) and means["kind_2"] == pytest.approx(5.5, abs=0.15)
+    baskets = spark_rows(generate.generate_baskets(spark, 400, [f"item{i:02}" for i in range(20)], [(("item00", "item01"), 0.4)]))
     sizes = baskets["items"].map(len)
     assert sizes.min() >= 3 and all(list(x) == sorted(set(x)) for x in baskets["items"])
-    both = baskets["items"].map(lambda x: "milk" in x and "bread" in x).mean()
+    both = baskets["items"].map(lambda x: "item00" in x and "item01" in x).mean()
     assert 0.35 <= both <= 0.6
 
 
