@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -184,6 +185,16 @@ def _to_count(words: int, percent: int, frequent=None):
     return to_count
 
 
+def _most_frequent(counts: DataFrame) -> np.ndarray:
+    """The shingles in more than ``FREQUENT`` documents, from the highest count down while there is room."""
+    often = pin(counts.where(F.col("count") > FREQUENT))
+    levels = often.groupBy("count").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("count")).collect()
+    totals = accumulate(level["n"] for level in levels)
+    least = min((level["count"] for level, total in zip(levels, totals) if total <= MOST_FREQUENT), default=2**62)
+    found = often.where(F.col("count") >= least).select("shingle").toArrow()
+    return found["shingle"].to_numpy().astype(np.int64).view(np.uint64)
+
+
 def _profiles(words: int, percent: int, frequent):
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, classes = frequent.value, SizeClasses(percent)
@@ -265,9 +276,7 @@ class SimilarityJoin:
         for _ in range(2):
             to_count = F.pandas_udf(_to_count(self.words, self.percent, sent), "array<long>")
             counts = self.texts.select(F.explode(to_count("bytes")).alias("shingle")).groupBy("shingle").count()
-            often = counts.where(F.col("count") > FREQUENT).orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT)
-            found = often.select("shingle").toPandas()["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
-            known = np.union1d(known, found)
+            known = np.union1d(known, _most_frequent(counts))
             sent = context.broadcast(known)
         return sent
 
