@@ -20,7 +20,7 @@ from emporia.operators.metrics import adjusted_rand_index, macro_metrics
 from emporia.operators.pairwise import silhouette
 from emporia.operators.quantiles import approx_quartiles
 from emporia.plans import classification, clustering, features, olap, star_a, star_b, warehouse
-from emporia.session import scratch_path
+from emporia.session import checkpoint_root, scratch_path, shuffle_partitions
 from emporia.sources import generate
 from emporia.sources.tables import read_raw_extract, read_table
 from emporia.streaming import fact_append
@@ -34,76 +34,124 @@ def star_a_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star_a.clean_sales_lines(read_raw_extract(spark, tables_dir))
 
 
-def invoice_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines the sales-only cleaning drops, with the first rule each fails."""
-    return star_a.rejected_sales_lines(read_raw_extract(spark, tables_dir))
+def _stored(table: DataFrame, name: str, out_dir: str | None, month_of: str | None = None) -> DataFrame:
+    """Store a table as Parquet and return it as stored.
+
+    Without ``out_dir`` it goes to a fresh folder under the shared checkpoint
+    folder. ``month_of`` names a date key by whose months the files are split.
+    """
+    spark = table.sparkSession
+    target = out_dir or scratch_path(spark, name)
+    if month_of is None:
+        table.write.parquet(target)
+        return spark.read.schema(table.schema).parquet(target)
+    table = table.withColumn("sales_month", (F.col(month_of) / 100).cast("int"))
+    spread_out = table.repartitionByRange(shuffle_partitions(spark), "sales_month", month_of, table.columns[0])
+    spread_out.write.partitionBy("sales_month").parquet(target)
+    return spark.read.schema(table.schema).parquet(target).drop("sales_month")
+
+
+def invoice_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw lines the sales-only cleaning drops, with the first rule each fails; the whole lines are stored."""
+    rejects = star_a.rejected_sales_lines(read_raw_extract(spark, tables_dir), with_raw_fields=True)
+    return _stored(rejects, "sales-rejects", out_dir).select("line_no", "reason")
 
 
 def star_a_window(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
     """The trailing-year window of the cleaned lines, as one row."""
-    cleaned = star_a.pinned_clean_lines(read_raw_extract(spark, tables_dir))
-    return star_a.window_summary(spark, star_a.window_bounds(cleaned, anchor))
+    checkpoint_root(spark)
+    times = star_a.clean_sales_lines(read_raw_extract(spark, tables_dir)).select("invoice_ts").checkpoint(eager=True)
+    return star_a.window_summary(spark, star_a.window_bounds(times, anchor))
 
 
 def _window_lines(spark: SparkSession, tables_dir: str, anchor: datetime) -> DataFrame:
     return star_a.trailing_year_lines(read_raw_extract(spark, tables_dir), anchor)
 
 
-def star_a_customer_dim(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+def star_a_customer_dim(
+    spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR, out_dir: str | None = None
+) -> DataFrame:
     """CustomerDim: per known customer of the window, totals, invoice count, first and last purchase, usual country; keys by ascending id."""
-    return star_a.customer_dimension(_window_lines(spark, tables_dir, anchor))
+    return _stored(star_a.customer_dimension(_window_lines(spark, tables_dir, anchor)), "CustomerDim", out_dir)
 
 
-def star_a_product_dim(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+def star_a_product_dim(
+    spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR, out_dir: str | None = None
+) -> DataFrame:
     """ProductDim: per (code, description) of the window, anonymous sales included, totals, dates and the Electronics/Other category."""
-    return star_a.product_dimension(_window_lines(spark, tables_dir, anchor))
+    return _stored(star_a.product_dimension(_window_lines(spark, tables_dir, anchor)), "ProductDim", out_dir)
 
 
-def star_a_time_dim(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+def star_a_time_dim(
+    spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR, out_dir: str | None = None
+) -> DataFrame:
     """TimeDim: one row per calendar day that has a window line."""
-    return star_a.time_dimension(_window_lines(spark, tables_dir, anchor))
+    return _stored(star_a.time_dimension(_window_lines(spark, tables_dir, anchor)), "TimeDim", out_dir)
 
 
-def star_a_sales_fact(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+def star_a_sales_fact(
+    spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR, out_dir: str | None = None
+) -> DataFrame:
     """SalesFact: window lines of known customers with customer, product and date keys; FactID in line order."""
-    return star_a.build_sales_star(read_raw_extract(spark, tables_dir), anchor).fact
+    fact = star_a.build_sales_star(read_raw_extract(spark, tables_dir), anchor).fact
+    return _stored(fact, "SalesFact", out_dir, month_of="DateKey")
+
 
+def _complete(tables: dict[str, DataFrame | None], root: str) -> dict[str, DataFrame]:
+    missing = [name for name, table in tables.items() if table is None]
+    if missing:
+        raise FileNotFoundError(f"no stored {', '.join(missing)} under {root}")
+    return tables
 
-def _analysis_star(spark: SparkSession, tables_dir: str, anchor: datetime, wide: bool = False) -> star_a.SalesStar:
-    """The star as reports read it: FactID is not needed, so it is not numbered."""
-    return star_a.build_sales_star(read_raw_extract(spark, tables_dir), anchor, with_fact_id=False, wide_fact=wide)
 
+def _report_tables(spark: SparkSession, tables_dir: str, root: str | None, anchor: datetime) -> dict[str, DataFrame]:
+    """Fact and days for a sales-only report: of the star stored under ``root``, else straight from the extract."""
+    if root is not None:
+        return _complete(warehouse.read_sales_star(spark, root), root)
+    fact, days = star_a.report_fact(read_raw_extract(spark, tables_dir), anchor)
+    return {"SalesFact": fact, "TimeDim": days}
 
-def sales_by_country_quarter(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+
+def sales_by_country_quarter(
+    spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR, root: str | None = None
+) -> DataFrame:
     """Flagship roll-up: sales-only totals by country, year and quarter."""
-    star = _analysis_star(spark, tables_dir, anchor)
-    return olap.sales_by_country_quarter(star.fact, star.time_dim)
+    star = _report_tables(spark, tables_dir, root, anchor)
+    return olap.sales_by_country_quarter(star["SalesFact"], star["TimeDim"])
 
 
 def country_monthly_sales(
-    spark: SparkSession, tables_dir: str, country: str = "Veloria", anchor: datetime = star_a.DEFAULT_ANCHOR
+    spark: SparkSession,
+    tables_dir: str,
+    country: str = "Veloria",
+    anchor: datetime = star_a.DEFAULT_ANCHOR,
+    root: str | None = None,
 ) -> DataFrame:
     """Drill-down: unrounded monthly sales of one country, in date order."""
-    star = _analysis_star(spark, tables_dir, anchor)
-    return olap.country_monthly_sales(star.fact, star.time_dim, country)
+    star = _report_tables(spark, tables_dir, root, anchor)
+    return olap.country_monthly_sales(star["SalesFact"], star["TimeDim"], country)
 
 
-def sales_by_category(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+def sales_by_category(
+    spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR, root: str | None = None
+) -> DataFrame:
     """Slice: sales-only totals per product category, largest first."""
-    star = _analysis_star(spark, tables_dir, anchor)
-    return olap.sales_by_category(star.fact, star.product_dim)
+    star = _report_tables(spark, tables_dir, root, anchor)
+    if root is None:
+        return olap.sales_by_category_from_wide_fact(star["SalesFact"])
+    return olap.sales_by_category(star["SalesFact"], star["ProductDim"])
 
 
 def sales_by_category_from_fact(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
     """Category totals derived from each fact row's own description, when no product dimension is stored."""
-    star = _analysis_star(spark, tables_dir, anchor, wide=True)
-    return olap.sales_by_category_from_wide_fact(star.fact)
+    return olap.sales_by_category_from_wide_fact(_report_tables(spark, tables_dir, None, anchor)["SalesFact"])
 
 
-def top_countries(spark: SparkSession, tables_dir: str, n: int = 12, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+def top_countries(
+    spark: SparkSession, tables_dir: str, n: int = 12, anchor: datetime = star_a.DEFAULT_ANCHOR, root: str | None = None
+) -> DataFrame:
     """The n countries with the largest sales-only totals."""
-    star = _analysis_star(spark, tables_dir, anchor)
-    return olap.top_countries(star.fact, n)
+    return olap.top_countries(_report_tables(spark, tables_dir, root, anchor)["SalesFact"], n)
 
 
 def star_a_etl(
@@ -149,7 +197,7 @@ def star_b_clean_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str
     """Cleaned lines of the returns-aware warehouse; quarantined lines are written aside first."""
     raw = read_raw_extract(spark, tables_dir)
     target = quarantine_dir or scratch_path(spark, "returns-quarantine")
-    star_b.quarantined_returns_lines(raw).write.mode("overwrite").parquet(target)
+    star_b.quarantined_returns_lines(raw).write.parquet(target)
     return star_b.clean_returns_lines(raw)
 
 
@@ -157,30 +205,31 @@ def _returns_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star_b.clean_returns_lines(read_raw_extract(spark, tables_dir))
 
 
-def star_b_date_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+def star_b_date_dim(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """DimDate: every day from the first to the last invoice day, with ISO week and weekday."""
-    return star_b.date_dimension(_returns_lines(spark, tables_dir))
+    return _stored(star_b.date_dimension(_returns_lines(spark, tables_dir)), "DimDate", out_dir)
 
 
-def star_b_geography_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+def star_b_geography_dim(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """DimGeography: distinct countries keyed in code-point order."""
-    return star_b.geography_dimension(_returns_lines(spark, tables_dir))
+    return _stored(star_b.geography_dimension(_returns_lines(spark, tables_dir)), "DimGeography", out_dir)
 
 
-def star_b_customer_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+def star_b_customer_dim(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """DimCustomer: known customers keyed by id with their usual geography, plus the anonymous key 0."""
     lines = _returns_lines(spark, tables_dir)
-    return star_b.customer_dimension(lines, star_b.geography_dimension(lines))
+    return _stored(star_b.customer_dimension(lines, star_b.geography_dimension(lines)), "DimCustomer", out_dir)
 
 
-def star_b_product_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+def star_b_product_dim(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """DimProduct: (code, description) pairs keyed in first-seen order, with the Mugs/Bags/Cards/Candles/Other category."""
-    return star_b.product_dimension(_returns_lines(spark, tables_dir))
+    return _stored(star_b.product_dimension(_returns_lines(spark, tables_dir)), "DimProduct", out_dir)
 
 
-def star_b_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def star_b_sales_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """FactSales: every cleaned line with a date and a country, with all four keys and one load time."""
-    return star_b.build_returns_star(read_raw_extract(spark, tables_dir)).fact
+    fact = star_b.build_returns_star(read_raw_extract(spark, tables_dir)).fact
+    return _stored(fact, "FactSales", out_dir, month_of="date_key")
 
 
 def star_b_etl(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -189,31 +238,42 @@ def star_b_etl(spark: SparkSession, tables_dir: str, root: str | None = None) ->
     return warehouse.load_returns_star(read_raw_extract(spark, tables_dir), root)
 
 
-def _returns_analysis_star(spark: SparkSession, tables_dir: str) -> star_b.ReturnsStar:
-    return star_b.build_returns_star(read_raw_extract(spark, tables_dir), with_fact_key=False)
+def _returns_tables(spark: SparkSession, tables_dir: str, root: str | None) -> dict[str, DataFrame]:
+    """The returns-aware star stored under ``root``, else one built for a report, whose fact is not numbered."""
+    if root is not None:
+        return _complete(warehouse.read_returns_star(spark, root), root)
+    star = star_b.build_returns_star(read_raw_extract(spark, tables_dir), with_fact_key=False)
+    return {
+        "FactSales": star.fact,
+        "DimDate": star.date_dim,
+        "DimProduct": star.product_dim,
+        "DimGeography": star.geography_dim,
+    }
 
 
-def fact_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_quality_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rows of the returns-aware fact that break its own rules: amounts, missing keys, return flags."""
-    return star_b.fact_quality_counts(star_b_sales_fact(spark, tables_dir))
+    return star_b.fact_quality_counts(_returns_tables(spark, tables_dir, root)["FactSales"])
 
 
-def category_sales_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_sales_by_quarter(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Returns-aware sales without returns, by year, quarter and category."""
-    star = _returns_analysis_star(spark, tables_dir)
-    return olap.category_sales_by_quarter(star.fact, star.date_dim, star.product_dim)
+    star = _returns_tables(spark, tables_dir, root)
+    return olap.category_sales_by_quarter(star["FactSales"], star["DimDate"], star["DimProduct"])
 
 
-def return_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def return_rate_by_category(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Units returned, units sold and the return rate per category; unknown rates last."""
-    star = _returns_analysis_star(spark, tables_dir)
-    return olap.return_rate_by_category(star.fact, star.product_dim)
+    star = _returns_tables(spark, tables_dir, root)
+    return olap.return_rate_by_category(star["FactSales"], star["DimProduct"])
 
 
-def net_sales_by_geography(spark: SparkSession, tables_dir: str, limit: int | None = 20) -> DataFrame:
+def net_sales_by_geography(
+    spark: SparkSession, tables_dir: str, limit: int | None = 20, root: str | None = None
+) -> DataFrame:
     """Net sales, returns included, by country, year and quarter; the first ``limit`` rows."""
-    star = _returns_analysis_star(spark, tables_dir)
-    return olap.net_sales_by_geography(star.fact, star.date_dim, star.geography_dim, limit)
+    star = _returns_tables(spark, tables_dir, root)
+    return olap.net_sales_by_geography(star["FactSales"], star["DimDate"], star["DimGeography"], limit)
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +323,7 @@ def feature_summary_stats(spark: SparkSession, tables_dir: str, csv_dir: str | N
     """Summary statistics of the scaled measurements, also written as CSV with a header."""
     stats = features.summary_stats(scaled_features(spark, tables_dir)).checkpoint(eager=True)
     target = csv_dir or scratch_path(spark, "summary-stats")
-    stats.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    stats.coalesce(1).write.option("header", True).csv(target)
     return stats
 
 
@@ -299,8 +359,8 @@ def preprocessing_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     split = features.train_test_split(complete)
     report = features.preprocessing_report(spark, complete, split, features.iqr_outlier_counts(scaled))
     target = out_dir or scratch_path(spark, "preprocessing-report")
-    report.coalesce(1).write.mode("overwrite").json(f"{target}/report")
-    features.summary_stats(scaled).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{target}/summary_stats")
+    report.coalesce(1).write.json(f"{target}/report")
+    features.summary_stats(scaled).coalesce(1).write.option("header", True).csv(f"{target}/summary_stats")
     return report
 
 
@@ -322,7 +382,7 @@ def kmeans_centres(spark: SparkSession, tables_dir: str, k: int = 3, csv_dir: st
     fit = fit_kmeans(_scaled_persisted(spark, tables_dir), features.MEASUREMENTS, k)
     centres = clustering.kmeans_centres(spark, fit)
     target = csv_dir or scratch_path(spark, "kmeans-centres")
-    centres.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    centres.coalesce(1).write.option("header", True).csv(target)
     return centres
 
 
@@ -363,7 +423,7 @@ def k_sweep(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (2, 3, 4
     """ARI, silhouette and inertia per k; the table is also written as CSV."""
     sweep = clustering.k_sweep(spark, _scaled_persisted(spark, tables_dir), ks)
     target = csv_dir or scratch_path(spark, "k-sweep")
-    sweep.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    sweep.coalesce(1).write.option("header", True).csv(target)
     return sweep
 
 
@@ -376,9 +436,9 @@ def clustering_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The k = 2, 3, 4 sweep summarised in one row, written as JSON beside the sweep CSV."""
     target = out_dir or scratch_path(spark, "clustering-report")
     sweep = clustering.k_sweep(spark, _scaled_persisted(spark, tables_dir), (2, 3, 4))
-    sweep.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{target}/sweep")
+    sweep.coalesce(1).write.option("header", True).csv(f"{target}/sweep")
     report = clustering.clustering_report(spark, sweep)
-    report.coalesce(1).write.mode("overwrite").json(f"{target}/report")
+    report.coalesce(1).write.json(f"{target}/report")
     return report
 
 
@@ -453,7 +513,7 @@ def classification_comparison(spark: SparkSession, tables_dir: str, csv_dir: str
     knn = classification.knn_predictions(train, test)
     table = classification.compare_models(spark, {"decision_tree": tree, "knn": knn}).checkpoint(eager=True)
     target = csv_dir or scratch_path(spark, "classification-comparison")
-    table.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    table.coalesce(1).write.option("header", True).csv(target)
     return table
 
 
@@ -491,7 +551,7 @@ def top_rules(spark: SparkSession, tables_dir: str, n: int = 5, csv_dir: str | N
     """The highest-lift rules as text; also written as CSV."""
     top = itemsets.top_rules(association_rules(spark, tables_dir), n).checkpoint(eager=True)
     target = csv_dir or scratch_path(spark, "top-rules")
-    top.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    top.coalesce(1).write.option("header", True).csv(target)
     return top
 
 
@@ -513,7 +573,7 @@ def rules_report(
         "n_transactions bigint, min_support double, min_confidence double, rules_found bigint, top_rules_count bigint",
     )
     target = json_dir or scratch_path(spark, "rules-report")
-    report.coalesce(1).write.mode("overwrite").json(target)
+    report.coalesce(1).write.json(target)
     return report
 
 

@@ -304,6 +304,28 @@ def sales_fact(
     return keyed.select("FactID", *cols)
 
 
+def report_fact(raw: DataFrame, anchor: datetime = DEFAULT_ANCHOR) -> tuple[DataFrame, DataFrame]:
+    """The fact and the days of the window as reports read them, straight from an extract.
+
+    Only the columns of reports are kept and pinned, and no dimension is built
+    or numbered: each row has its own description in place of a product key.
+    """
+    checkpoint_root(raw.sparkSession)
+    in_fact = (F.col("customer_id") != -1) & F.col("stock_code").isNotNull()
+    cleaned = clean_sales_lines(raw).select(
+        "invoice_ts", "country", "description", "total_sales", in_fact.alias("in_fact")
+    )
+    cleaned = cleaned.checkpoint(eager=True)
+    lines = apply_window(cleaned, window_bounds(cleaned, anchor))
+    fact = lines.where("in_fact").select(
+        date_key(F.to_date("invoice_ts")).alias("DateKey"),
+        F.col("country").alias("Country"),
+        F.col("description").alias("Description"),
+        F.col("total_sales").alias("TotalSales"),
+    )
+    return fact, time_dimension(lines)
+
+
 @dataclass
 class SalesStar:
     """The sales-only star's window lines, dimensions, fact and window bounds."""

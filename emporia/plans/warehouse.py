@@ -54,13 +54,20 @@ def load_sales_star(raw: DataFrame, root: str, anchor: datetime = star_a.DEFAULT
     )
 
 
+def _read_star(spark: SparkSession, root: str, names: tuple[str, ...], month: str) -> dict[str, DataFrame | None]:
+    folder = latest_run(spark, root)  # once, so that a load in between cannot mix two stars
+    tables = {name: read_star_table(spark, root, name, folder) for name in names}
+    return {name: None if table is None else table.drop(month) for name, table in tables.items()}
+
+
 def read_sales_star(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
     """The newest stored sales-only star; a missing table maps to None."""
-    folder = latest_run(spark, root)  # once, so that a load in between cannot mix two stars
-    tables = {name: read_star_table(spark, root, name, folder) for name in SALES_STAR_TABLES}
-    if tables["SalesFact"] is not None:
-        tables["SalesFact"] = tables["SalesFact"].drop("SalesMonth")
-    return tables
+    return _read_star(spark, root, SALES_STAR_TABLES, "SalesMonth")
+
+
+def read_returns_star(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
+    """The newest stored returns-aware star; a missing table maps to None."""
+    return _read_star(spark, root, RETURNS_STAR_TABLES, "sales_month")
 
 
 def load_returns_star(raw: DataFrame, root: str, load_ts: datetime | None = None) -> DataFrame:

@@ -55,3 +55,23 @@ def test_first_committed_star_skips_empty_locations(spark):
     publish_star(full, {"T": spark.range(2)})
     assert first_committed_star(spark, [empty, full]) == full
     assert first_committed_star(spark, [empty]) is None
+
+
+def test_reports_agree_on_a_stored_star_and_on_the_extract(spark, odd_dir, tmp_path):
+    sales, returns = f"{tmp_path}/sales", f"{tmp_path}/returns"
+    jobs.star_a_etl(spark, odd_dir, root=sales)
+    jobs.star_b_etl(spark, odd_dir, root=returns)
+    for root, reports in (
+        (sales, (jobs.sales_by_country_quarter, jobs.country_monthly_sales, jobs.sales_by_category, jobs.top_countries)),
+        (returns, (jobs.fact_quality_counts, jobs.category_sales_by_quarter, jobs.return_rate_by_category, jobs.net_sales_by_geography)),
+    ):
+        for report in reports:
+            stored = report(spark, odd_dir, root=root).collect()
+            assert stored and stored == report(spark, odd_dir).collect(), report.__name__
+
+
+def test_single_tables_are_stored_as_they_are_returned(spark, odd_dir, tmp_path):
+    for job in (jobs.star_a_sales_fact, jobs.star_b_customer_dim, jobs.invoice_line_rejects):
+        folder = f"{tmp_path}/{job.__name__}"
+        returned = job(spark, odd_dir, out_dir=folder)
+        assert 0 < returned.count() == spark.read.parquet(folder).count()
