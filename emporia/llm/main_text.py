@@ -1,10 +1,10 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
 One page alone can mislead: a long comment or a list of links may outweigh a
-short article. Pages of a host share their layout, though. Every page proposes
-the container that holds most of its running text, as a path of tags and
-classes without numbers; the host's pages vote; and all pages are read again
-with the path that won.
+short article. Pages of a host share their layout, though. Every page finds the
+container with most of its running text and proposes the whole article around
+it, as a path of tags and classes without numbers; the host's pages vote; and
+all pages are read again with the path that won.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,44 +52,45 @@ WORDS = re.compile(r"[a-z]+")
 SPACES = re.compile(r"\s+")
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class Element:
     tag: str
     path: str
-    dropped: bool
-    inside: bool
-    parts: list[str] = field(default_factory=list)
+    parent: Element | None
+    dropped: bool = False
+    inside: bool = False
+    # running blocks within
+    blocks: int = 0
+
+    def around(self) -> Iterator[Element]:
+        """The element and all that enclose it, from the inside out."""
+        element: Element | None = self
+        while element:
+            yield element
+            element = element.parent
+
+
+# Pieces of text without a block's border between them: each with its element and whether it is in a link.
+Run = list[tuple[str, Element, bool]]
 
 
 def _names(attributes: str) -> dict[str, str]:
     return {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMES.finditer(attributes)}
 
 
-def read_page(html: str, wanted: str | None = None) -> tuple[list[str], dict[str, float]]:
-    """The text blocks within containers of the path ``wanted``, and a score for every container.
-
-    A block scores the length of its text outside links, less that within
-    links, for its container, and half of that for the container around it.
-    """
-    blocks: list[str] = []
-    scores: dict[str, float] = defaultdict(float)
-    stack = [Element("", "", False, False)]
-    text: list[str] = []
-    linked, in_link = 0, 0
+def parse(html: str) -> tuple[list[Element], list[Run]]:
+    """All elements of a page, outer ones first, and its text in runs."""
+    root = Element("", "", None)
+    elements, stack = [root], [root]
+    runs: list[Run] = []
+    run: Run = []
+    in_link = 0
 
     def flush() -> None:
-        nonlocal linked
-        if text:
-            block = SPACES.sub(" ", unescape("".join(text))).strip()
-            text.clear()
-            if block:
-                if stack[-1].inside:
-                    blocks.append(block)
-                around = [e for e in stack if e.tag in BLOCK_TAGS and e.tag not in ("p", "li")]
-                value = len(block) - 2 * linked
-                for share, element in zip((1.0, 0.5), reversed(around)):
-                    scores[element.path] += share * value
-        linked = 0
+        nonlocal run
+        if run:
+            runs.append(run)
+            run = []
 
     def close(depth: int) -> None:
         nonlocal in_link
@@ -99,10 +101,8 @@ def read_page(html: str, wanted: str | None = None) -> tuple[list[str], dict[str
             stack.pop()
 
     def add(piece: str) -> None:
-        nonlocal linked
         if piece and not stack[-1].dropped:
-            text.append(piece)
-            linked += len(piece) if in_link else 0
+            run.append((piece, stack[-1], in_link > 0))
 
     at = 0
     while m := MARKUP.search(html, at):
@@ -141,35 +141,80 @@ def read_page(html: str, wanted: str | None = None) -> tuple[list[str], dict[str
             kinds = sorted({re.sub(r"\d+", "", c) for c in names.get("class", "").split()} - {""})
             path = f"{top.path}/{'.'.join([tag, *kinds])}"
         in_link += tag == "a"
-        stack.append(Element(tag, path, dropped, not dropped and (top.inside or path == wanted)))
+        stack.append(Element(tag, path, top, dropped))
+        elements.append(stack[-1])
         if tag in RAW_TAGS:
             # what looks like markup in there is none
             end = re.compile(f"</{tag}", re.I).search(html, at)
             at = end.start() if end else len(html)
     add(html[at:])
-    close(1)
     flush()
-    return blocks, scores
+    return elements, runs
 
 
-def best_path(scores: dict[str, float]) -> str | None:
-    """The container with the most running text; of equals the outer one, then the first by name."""
-    found = [(-score, path.count("/"), path) for path, score in scores.items() if path and score > 0]
-    return min(found)[2] if found else None
+def text_blocks(runs: list[Run]) -> Iterator[tuple[str, Element, int]]:
+    """Text of each block that is not dropped, an element it is in, and its length outside links less that within."""
+    for run in runs:
+        for dropped, pieces in groupby(run, lambda piece: piece[1].dropped):
+            if dropped:
+                continue
+            kept = list(pieces)
+            block = SPACES.sub(" ", unescape("".join([text for text, _, _ in kept]))).strip()
+            if block:
+                yield block, kept[0][1], len(block) - 2 * sum(len(text) for text, _, linked in kept if linked)
+
+
+def is_container(element: Element) -> bool:
+    return element.tag in BLOCK_TAGS and element.tag not in ("p", "li")
+
+
+def article_path(elements: list[Element], runs: list[Run]) -> str | None:
+    """Path of the whole article around the container with most running text.
+
+    A block scores its value for its container, and half of that for the
+    container around it. The article is the outermost ``article`` around the
+    best container, or else ``main``. On a page without either it is the
+    smallest container of all running text.
+    """
+    scores: dict[str, float] = defaultdict(float)
+    first: dict[str, Element] = {}
+    for _, element, value in text_blocks(runs):
+        for share, container in zip((1.0, 0.5), filter(is_container, element.around())):
+            scores[container.path] += share * value
+            first.setdefault(container.path, container)
+        element.blocks += value > 0
+    # of equals the outer one, then the first by name
+    found = [(-score, path.count("/"), path) for path, score in scores.items() if score > 0]
+    if not found:
+        return None
+    around = list(first[min(found)[2]].around())
+    for tag in ("article", "main"):
+        if named := [e for e in around if e.tag == tag]:
+            return named[-1].path
+    for element in reversed(elements[1:]):
+        element.parent.blocks += element.blocks
+    return next(e.path for e in reversed(elements) if e.blocks == elements[0].blocks and (is_container(e) or not e.parent))
 
 
 def extract_text(html: str, path: str | None) -> str:
-    """The page's text under the host's ``path``, or under its own best container where that has none."""
-    blocks, scores = read_page(html, path)
-    if not blocks:
-        own = best_path(scores)
-        blocks = read_page(html, own)[0] if own else []
-    return "\n".join(blocks)
+    """The page's text under the host's ``path``, or under its own article's where that has none."""
+    elements, runs = parse(html)
+
+    def under(wanted: str) -> str:
+        for element in elements:
+            element.inside = element.path == wanted or (element.parent is not None and element.parent.inside)
+        return "\n".join([block for block, element, _ in text_blocks(runs) if element.inside])
+
+    text = under(path) if path is not None else ""
+    if not text:
+        own = article_path(elements, runs)
+        text = under(own) if own is not None else ""
+    return text
 
 
 def _propose(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in pages:
-        yield pd.Series([best_path(read_page(html)[1]) for html in batch], dtype=object)
+        yield pd.Series([article_path(*parse(html)) for html in batch], dtype=object)
 
 
 def _extract(pages: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -7,7 +7,7 @@ import fnmatch
 import numpy as np
 from pyspark.sql import functions as F
 
-from emporia.llm.main_text import extract_main_text
+from emporia.llm.main_text import article_path, extract_main_text, extract_text, parse
 from emporia.llm.preferences import format_preferences
 from emporia.llm.url_filter import GlobAutomaton, filter_urls
 from emporia.llm.vector_search import search_top_k
@@ -87,3 +87,19 @@ def test_main_text(spark):
     rows = [(1, "http://h/1", page), (2, "http://h/2", None), (3, None, ""), (4, "http://h/4", "<nav>only</nav>")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in found} == {1: "Head\nOne & two three\nFour five", 2: "", 3: "", 4: ""}
+
+
+def main_text(page: str) -> list[str]:
+    """Blocks of a page that is alone on its host."""
+    return extract_text(page, article_path(*parse(page))).split("\n")
+
+
+def test_the_whole_article_is_kept_around_its_longest_part():
+    intro, method = "intro " * 170, "method " * 130
+    parts = f"<section class=intro><p>{intro}</section><section class=method><p>{method}</section>"
+    whole = [intro.strip(), method.strip()]
+    assert main_text(f"<body><article>{parts}</article><div>other</div>") == whole
+    assert main_text(f"<body><main>{parts}</main><div>other</div>") == whole
+    assert main_text(f"<body><div class=post>{parts}</div><ul><li><a href=x>link</a></ul>") == whole
+    lead = f"<article><h1>Title</h1><p>Lead<div class=body><p>{intro}</div></article>"
+    assert main_text(f"<body>{lead}") == ["Title", "Lead", intro.strip()]
