@@ -22,18 +22,22 @@ from pyspark.sql import functions as F
 
 from emporia.llm.common import pin, read, small_side
 
-# Elements whose content is never part of the article.
-DROPPED_TAGS = frozenset(
-    "nav header footer aside form script style noscript template iframe svg button select textarea "
-    "object canvas audio video dialog menu head".split()
+# Elements whose content is no text of the page.
+INERT_TAGS = frozenset("script style noscript template iframe svg button select textarea object canvas audio video".split())
+# Elements around the article, or within it but no part of it.
+DROPPED_TAGS = frozenset("nav header footer aside form dialog menu head".split())
+# The same for elements with one of these words in their class, id or role: texts of their own, which may be long,
+APART_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsored sponsor promo promotion cookie cookies consent notice "
+    "notices alert popup modal newsletter subscribe subscription related recommended comment comments reply replies "
+    "respondform discussion disqus".split()
 )
-# The same for elements with one of these words in their class, id or role.
-DROPPED_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner sidebar nav navbar "
-    "navigation menu breadcrumb breadcrumbs pagination footer header masthead cookie cookies consent notice notices "
-    "alert popup modal newsletter subscribe subscription signup login search share sharing social related "
-    "recommended comment comments reply replies respondform discussion disqus widget complementary contentinfo".split()
+# and parts of the layout.
+DROPPED_WORDS = APART_WORDS | frozenset(
+    "banner sidebar nav navbar navigation menu breadcrumb breadcrumbs pagination footer header masthead signup login "
+    "search share sharing social widget complementary contentinfo".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption "
     "table caption thead tbody tfoot tr td th address details summary hr center fieldset".split()
@@ -57,8 +61,15 @@ class Element:
     tag: str
     path: str
     parent: Element | None
+    # the innermost article or main around it
+    article: Element | None = None
+    # how surely it is no part of the article by its tag and names, from 0 to 3, and what speaks against that
+    doubt: int = 0
+    holds: int = 0
     dropped: bool = False
     inside: bool = False
+    # length of the text outside links, without that of elements in doubt 3
+    running: int = 0
     # running blocks within
     blocks: int = 0
 
@@ -78,6 +89,54 @@ def _names(attributes: str) -> dict[str, str]:
     return {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMES.finditer(attributes)}
 
 
+def doubt(tag: str, names: dict[str, str], article: Element | None) -> int:
+    """How surely an element is no part of the article: 3 for a tag or text apart, 2 for a whole name, 1 for less.
+
+    Within an article only whole class names and roles count: ids there are
+    mostly anchors made from headings.
+    """
+    if tag in DROPPED_TAGS and tag != "form":
+        return 3
+    least = int(tag == "form")
+    # an article within another one is mostly a comment
+    if not names or tag in ("html", "body", "main") or (tag == "article" and (not article or article.tag != "article")):
+        return least
+    if article or tag in HEADINGS:
+        names = {kind: name for kind, name in names.items() if kind != "id"}
+    found = " ".join(names.values())
+    whole = DROPPED_WORDS.intersection(found.split())
+    if whole:
+        return 2 if APART_WORDS.isdisjoint(whole) else 3
+    return least if article or DROPPED_WORDS.isdisjoint(WORDS.findall(found)) else 1
+
+
+def drop(elements: list[Element], runs: list[Run]) -> None:
+    """Mark what is dropped: elements in doubt, unless the article is in them.
+
+    The longest article and the longest main keep all that is around them, and
+    any other keeps what is in doubt 1. Where there is none, an element that
+    holds most of the running text stays, if it is not in doubt 3.
+    """
+    for run in runs:
+        for text, element, linked in run:
+            element.running += 0 if linked else len(text.strip())
+    for element in reversed(elements[1:]):
+        if element.doubt < 3:
+            element.parent.running += element.running
+    for tag in ("article", "main"):
+        found = [e for e in elements if e.tag == tag and e.running and not (e.article and e.article.tag == "article")]
+        longest = max(found, key=lambda e: (all(x.doubt < 3 for x in e.around()), e.running), default=None)
+        for one in found:
+            for element in one.parent.around():
+                element.holds = max(element.holds, 3 if one is longest else 1)
+    for element in elements[1:]:
+        element.dropped = element.dropped or element.parent.dropped
+        if element.doubt > element.holds and not element.dropped:
+            whole = element.article or elements[0]
+            most = not whole.holds and 2 * element.running > whole.running
+            element.dropped = element.doubt == 3 or not most
+
+
 def parse(html: str) -> tuple[list[Element], list[Run]]:
     """All elements of a page, outer ones first, and its text in runs."""
     root = Element("", "", None)
@@ -95,7 +154,7 @@ def parse(html: str) -> tuple[list[Element], list[Run]]:
     def close(depth: int) -> None:
         nonlocal in_link
         while len(stack) > depth:
-            if stack[-1].tag in BLOCK_TAGS or stack[-1].dropped:
+            if stack[-1].tag in BLOCK_TAGS or stack[-1].tag in DROPPED_TAGS:
                 flush()
             in_link -= stack[-1].tag == "a"
             stack.pop()
@@ -131,17 +190,16 @@ def parse(html: str) -> tuple[list[Element], list[Run]]:
             if depth and stack[depth].tag in ENDS[tag]:
                 close(depth)
         top, names = stack[-1], _names(attributes) if "=" in attributes else {}
-        dropped = top.dropped or tag in DROPPED_TAGS
-        if names and tag not in ("html", "body", "main", "article"):
-            dropped = dropped or not DROPPED_WORDS.isdisjoint(WORDS.findall(" ".join(names.values())))
-        if dropped and not top.dropped:
+        if tag in INERT_TAGS or tag in DROPPED_TAGS:
             flush()
         path = top.path
         if tag in BLOCK_TAGS:
             kinds = sorted({re.sub(r"\d+", "", c) for c in names.get("class", "").split()} - {""})
             path = f"{top.path}/{'.'.join([tag, *kinds])}"
         in_link += tag == "a"
-        stack.append(Element(tag, path, top, dropped))
+        article = top if top.tag in ("article", "main") else top.article
+        inert = top.dropped or tag in INERT_TAGS
+        stack.append(Element(tag, path, top, article, doubt(tag, names, article), dropped=inert))
         elements.append(stack[-1])
         if tag in RAW_TAGS:
             # what looks like markup in there is none
@@ -149,6 +207,7 @@ def parse(html: str) -> tuple[list[Element], list[Run]]:
             at = end.start() if end else len(html)
     add(html[at:])
     flush()
+    drop(elements, runs)
     return elements, runs
 
 

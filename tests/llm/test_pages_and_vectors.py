@@ -103,3 +103,20 @@ def test_the_whole_article_is_kept_around_its_longest_part():
     assert main_text(f"<body><div class=post>{parts}</div><ul><li><a href=x>link</a></ul>") == whole
     lead = f"<article><h1>Title</h1><p>Lead<div class=body><p>{intro}</div></article>"
     assert main_text(f"<body>{lead}") == ["Title", "Lead", intro.strip()]
+
+
+def test_names_and_forms_around_or_within_the_article_do_not_drop_it():
+    long = "<p>" + "words of the article " * 20
+    text = long[3:].strip()
+    for start in ("<div class='layout has-sidebar'>", "<form>", "<div id=search>", "<header>"):
+        assert main_text(f"<body>{start}<div class=sidebar>menu</div><article>{long}</article>") == [text]
+    for start in ("<div class='layout has-sidebar'>", "<form>", "<div id=search>", "<main><div class=widget>"):
+        assert main_text(f"<body><nav>menu</nav>{start}<div class=post>{long}</div>") == [text]
+    work = f"<article>{long}<h2 id=search>Search</h2><section id=related-work><p>Others</section><div class=share>Share</div>"
+    assert main_text(f"<body>{work}</article>") == [text, "Search", "Others"]
+
+
+def test_comments_do_not_count_as_the_article():
+    comments = "<div class=comments>" + "<article class=comment><p>a comment made up for the test</article>" * 9 + "</div>"
+    assert main_text(f"<body><article><p>Short{comments}</article>") == ["Short"]
+    assert main_text(f"<body><article><p>Short</article>{comments}") == ["Short"]
