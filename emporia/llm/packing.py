@@ -10,6 +10,7 @@ packed independently, so no task sees more than its group.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -38,7 +39,11 @@ PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class TokenIds(dict):
-    """Token ids of words, as bytes of little-endian unsigned 32-bit numbers, remembered by word."""
+    """Token ids of words, as bytes of little-endian unsigned 32-bit numbers, remembered by word.
+
+    Tokens that the tokenizer's JSON file adds to the ranks, such as
+    ``<|endoftext|>``, keep their own ids wherever a text spells them.
+    """
 
     MOST = 300_000
 
@@ -47,6 +52,11 @@ class TokenIds(dict):
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        with open(f"{os.path.splitext(vocabulary)[0]}.json", encoding="utf-8") as tokenizer:
+            added = json.load(tokenizer)["added_tokens"]
+        self.added = {t["content"]: np.array([t["id"]], dtype="<u4").tobytes() for t in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.borders = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.encode(word), dtype="<u4").tobytes()
@@ -57,7 +67,11 @@ class TokenIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, UNITS.findall(text)))
+        # every second part is an added token
+        parts = self.borders.split(text)
+        ids = [b"".join(map(self.__getitem__, UNITS.findall(part))) for part in parts[::2]]
+        ids[1:] = [self.added[token] + after for token, after in zip(parts[1::2], ids[1:])]
+        return b"".join(ids)
 
 
 def _cut(vocabulary: str, length: int, end_id: int):
@@ -87,7 +101,8 @@ def cut_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end_
 
     Each document ends with ``end_id``; a null text is just that. ``ids`` holds
     little-endian unsigned 32-bit numbers. ``vocabulary`` is the path of a
-    tokenizer's rank file on the machines that run the tasks.
+    tokenizer's rank file on the machines that run the tasks, with its JSON
+    file beside it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     # ids stay nullable objects in pandas, so that long ones lose no digits beside a null

@@ -30,6 +30,7 @@ def made_up_rows() -> list[tuple]:
         texts.append(" ".join(copy))
     texts += [f"{' '.join(draw.choices(words, k=12))} {passage}" for _ in range(30)]
     texts += [None, "", " \n\t", "one", "ONE", "one two three", "a" * 900, "ab " * 300, texts[0], texts[0].upper(), "x\ny\nx\nx"]
+    texts += ["end <|endoftext|> of", "<|endoftext|><|endoftext|>\n a  <|endoftext| >"]
     rows = [(i, t, "en", f"s{i % 4}" if i % 9 else None, 0) for i, t in enumerate(texts)]
     return [*rows, rows[3], rows[3], (None, "no id at all, but some words to read here now", None, None, None)]
 
