@@ -12,7 +12,7 @@ from emporia import jobs
 from emporia.operators import itemsets
 from emporia.operators.kmeans import fit_kmeans
 from emporia.operators.metrics import adjusted_rand_index_value, macro_metrics
-from emporia.operators.pairwise import silhouette
+from emporia.operators.pairwise import nearest_neighbours, silhouette
 from emporia.plans import classification, clustering, features, rules_sql
 from emporia.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_frame, spark_rows
@@ -34,23 +34,28 @@ def _brute_silhouette(x: np.ndarray, labels: np.ndarray) -> float:
     return float(np.mean(scores))
 
 
-@pytest.mark.parametrize("broadcast_points", [0, 100])
-def test_silhouette_hand_case(spark, broadcast_points):
+def test_silhouette_hand_case(spark):
     df = spark.createDataFrame([(0.0, 0), (1.0, 0), (5.0, 1)], "x double, cluster int")
-    value, n = silhouette(df, ["x"], "cluster", broadcast_points=broadcast_points)
+    value, n = silhouette(df, ["x"], "cluster")
     assert n == 3 and value == pytest.approx((0.8 + 0.75 + 0.0) / 3)
 
 
-@pytest.mark.parametrize("broadcast_points", [0, 1_000_000])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_silhouette_matches_brute_force(spark, request, folder, broadcast_points):
+def test_silhouette_matches_brute_force(spark, request, folder):
     scaled = jobs.scaled_features(spark, request.getfixturevalue(folder))
     assigned = clustering.stand_in_clusters(scaled)
-    got, _ = silhouette(assigned, M, "cluster", block_rows=64, broadcast_points=broadcast_points)
+    got, _ = silhouette(assigned, M, "cluster", block_rows=64)
     pdf = spark_rows(assigned)
     assert got == pytest.approx(_brute_silhouette(pdf[M].to_numpy(float), pdf["cluster"].to_numpy()), rel=1e-9)
 
 
+def test_pairwise_points_stay_on_the_executors(spark, monkeypatch):
+    df = spark.createDataFrame([(i, float(i), i // 5, "ab"[i % 2]) for i in range(10)], "id long, x double, cluster int, class string")
+    monkeypatch.setattr(type(df), "toPandas", lambda _: pytest.fail("points were collected"))
+    assert silhouette(df, ["x"], "cluster")[1] == 10
+    assert nearest_neighbours(df, df, ["x"], k=2).count() == 20
+
+
 def test_ari_count_table_goldens(spark):
     def table(cells):
         rows = []
@@ -121,15 +126,15 @@ def test_pca_matches_numpy(spark, small_dir):
     assert ratio["explained"] == pytest.approx((values[0] + values[1]) / values.sum())
 
 
-@pytest.mark.parametrize("block_rows,broadcast_points", [(16, 0), (4096, 0), (4096, 1_000_000)])
-def test_knn_matches_brute_force(spark, small_dir, block_rows, broadcast_points):
+@pytest.mark.parametrize("block_rows", [16, 4096])
+def test_knn_matches_brute_force(spark, small_dir, block_rows):
     complete = jobs.complete_specimens(spark, small_dir)
     scaled = features.scale_features(complete)
     split = features.train_test_split(complete)
     tagged = scaled.join(split, "id")
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
-    got = spark_rows(classification.knn_predictions(train, test, k=5, block_rows=block_rows, broadcast_points=broadcast_points)).set_index("id")["prediction"]
+    got = spark_rows(classification.knn_predictions(train, test, k=5, block_rows=block_rows)).set_index("id")["prediction"]
     tr, te = spark_rows(train), spark_rows(test)
     tx, ids, labels = tr[M].to_numpy(float), tr["id"].to_numpy(), tr["class"].to_numpy()
     for _, row in te.iterrows():
