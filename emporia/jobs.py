@@ -14,12 +14,15 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.operators import itemsets
+from emporia.operators import grouped_itemsets, itemsets
 from emporia.operators.kmeans import fit_kmeans
 from emporia.operators.metrics import adjusted_rand_index, macro_metrics
 from emporia.operators.pairwise import silhouette
 from emporia.operators.quantiles import approx_quartiles
-from emporia.plans import classification, clustering, features, olap, star_a, star_b, warehouse
+from emporia.plans import classification, clustering, customer_scores, features, olap, star_a, star_b, warehouse
+from emporia.plans import recommendations as recommending
+from emporia.plans import return_origins as returns
+from emporia.plans import sales_cube as cube
 from emporia.session import checkpoint_root, scratch_path, shuffle_partitions
 from emporia.sources import generate
 from emporia.sources.tables import read_raw_extract, read_table
@@ -190,6 +193,20 @@ def olap_report(spark: SparkSession, tables_dir: str, root: str | None = None, c
     return warehouse.sales_star_report(spark, _stored_sales_star(spark, tables_dir, root), country)
 
 
+def sales_cube(
+    spark: SparkSession, tables_dir: str, root: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Dashboard cube over the stored sales-only star (loading one when no root is given), stored as a table."""
+    star = _stored_sales_star(spark, tables_dir, root)
+    return _stored(cube.sales_cube(star["SalesFact"], star["ProductDim"], star["TimeDim"]), "SalesCube", out_dir)
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str, anchor: datetime = star_a.DEFAULT_ANCHOR) -> DataFrame:
+    """Recency, frequency and monetary value of every customer in the sales-only fact, scored in fifths."""
+    star = star_a.build_sales_star(read_raw_extract(spark, tables_dir), anchor, with_fact_id=False)
+    return customer_scores.customer_rfm(star.fact)
+
+
 # --------------------------------------------------------- returns-aware star
 
 
@@ -276,6 +293,12 @@ def net_sales_by_geography(
     return olap.net_sales_by_geography(star["FactSales"], star["DimDate"], star["DimGeography"], limit)
 
 
+def return_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale that each returned line most likely undoes, with the delay and the difference in price."""
+    checkpoint_root(spark)
+    return returns.return_origins(_returns_lines(spark, tables_dir))
+
+
 def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct customers and invoices per country, exact line counts."""
     return star_b.approx_distinct_by_country(_returns_lines(spark, tables_dir))
@@ -590,6 +613,30 @@ def invoice_product_rules(
     return itemsets.association_rules(invoice_baskets(spark, tables_dir), min_support, min_confidence)
 
 
+def customer_recommendations(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """Products each known customer never bought, by the invoice product rules that suggest them most strongly."""
+    known = star_a_clean_lines(spark, tables_dir).where("customer_id <> -1")
+    return recommending.recommend(known, invoice_product_rules(spark, tables_dir), top)
+
+
+def product_affinity_by_country(
+    spark: SparkSession, tables_dir: str, min_support: float = 0.02, min_confidence: float = 0.3, min_count: int = 5
+) -> DataFrame:
+    """Invoice product rules mined for each country alone, and how many countries keep the same rule.
+
+    Lines without a country form one of their own.
+    """
+    lines = star_a_clean_lines(spark, tables_dir)
+    # a mark before real names tells them from a missing one, as the mining joins on the group
+    group = F.coalesce(F.concat(F.lit("="), "country"), F.lit(""))
+    items = lines.select(group.alias("group"), F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item"))
+    rules = grouped_itemsets.grouped_rules(grouped_itemsets.grouped_itemsets(items, min_support, min_count), min_confidence)
+    country = F.when(F.col("group") != "", F.expr("substring(group, 2)"))
+    return rules.select(
+        country.alias("country"), "antecedents", "consequents", "support", "confidence", "lift", F.col("groups").alias("markets")
+    )
+
+
 # ------------------------------------------------------------------ streaming
 
 EXTRACT_FILES = "invoice_lines*.parquet"

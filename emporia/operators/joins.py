@@ -4,21 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia.session import shuffle_partitions
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest table, in bytes, that is shipped whole to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def measured_bytes(df: DataFrame) -> int:
+    """Estimated size of the rows of ``df`` in memory, from the lengths of its texts and arrays."""
+    size: Column = F.lit(0)
+    for field in df.schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.octet_length(field.name), F.lit(0)) + 24
+        elif isinstance(field.dataType, T.ArrayType):
+            text = isinstance(field.dataType.elementType, T.StringType)
+            inside = F.octet_length(F.array_join(field.name, "")) if text else F.lit(0)
+            size = size + F.coalesce(inside, F.lit(0)) + 24 * (1 + F.greatest(F.size(field.name), F.lit(0)))
+        else:
+            size = size + 16
+    return df.agg(F.sum(size.cast("long"))).first()[0] or 0
 
-    Meant for materialised dimensions, whose count is cheap. Larger inputs
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its rows take at most ``max_bytes``.
+
+    Meant for materialised dimensions, which are cheap to measure. Larger inputs
     are left to a shuffle join, where adaptive execution splits skewed keys.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
 def hot_keys(facts: DataFrame, key: str, share: float | None = None) -> list:
@@ -43,17 +58,17 @@ def dimension_join(
     fact_key: str,
     dim_key: str,
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key, robust to hot keys.
 
-    A dimension within ``max_broadcast_rows`` is broadcast. Otherwise the
+    A dimension within ``max_broadcast_bytes`` is broadcast. Otherwise the
     fact rows of hot keys are joined to their own few dimension rows by a
     broadcast join, and only the remaining rows take the shuffle join, so no
     task receives a hot key's rows.
     """
     cond: Column = facts[fact_key] == dim[dim_key]
-    if dim.count() <= max_broadcast_rows:
+    if measured_bytes(dim) <= max_broadcast_bytes:
         return facts.join(F.broadcast(dim), cond, how)
     hot = hot_keys(facts, fact_key)
     if not hot:

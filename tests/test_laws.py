@@ -78,7 +78,7 @@ def test_dimension_join_splits_hot_keys(spark):
     facts = spark.createDataFrame([(1 if i % 2 == 0 else i, i) for i in range(2000)], "k long, v long")
     dim = spark.createDataFrame([(i, f"name{i}") for i in range(2000)], "dk long, name string")
     assert hot_keys(facts, "k") == [1]
-    split = dimension_join(facts, dim, "k", "dk", max_broadcast_rows=0)
+    split = dimension_join(facts, dim, "k", "dk", max_broadcast_bytes=0)
     plain = facts.join(dim, facts["k"] == dim["dk"])
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
     left = dimension_join(facts.union(spark.createDataFrame([(None, -1)], "k long, v long")), dim, "k", "dk", "left", 0)
