@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +33,8 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """The side of a join, marked for broadcast if its measured bytes allow it.
+def small_side(df: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """The side of a join, marked for broadcast if it has at most ``most`` measured bytes.
 
     ``df`` should be pinned: it is read once to be measured. A larger side is
     returned unmarked and takes a shuffle join, whose hot keys adaptive
@@ -48,7 +49,34 @@ def small_side(df: DataFrame) -> DataFrame:
         else:
             size = size + 16
     total = df.agg(F.sum(size.cast("long"))).first()[0] or 0
-    return F.broadcast(df) if total <= BROADCAST_BYTES else df
+    return F.broadcast(df) if total <= most else df
+
+
+class BitFilter:
+    """Tells which whole numbers may be among those of a column, by one bit for each remainder.
+
+    It has the same size however many there are. A number that was put in is
+    always found; another one seldom.
+    """
+
+    ROW = 32_768  # bits in a row of Spark's bitmap functions
+
+    def __init__(self, bits: int = 1 << 26):
+        self.count, self.bits = bits, np.zeros(bits // 8, dtype=np.uint8)
+
+    def add(self, numbers: DataFrame) -> BitFilter:
+        """Put in the numbers of a table with one column of longs."""
+        place = F.pmod(F.col(numbers.columns[0]), F.lit(self.count)) + 1  # these functions count from 1
+        rows = numbers.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("row"))
+        for r in rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).toLocalIterator():
+            start = (r["row"] - 1) * self.ROW // 8
+            self.bits[start : start + self.ROW // 8] |= np.frombuffer(r["bits"], dtype=np.uint8)
+        return self
+
+    def has(self, numbers: np.ndarray) -> np.ndarray:
+        """Whether each of the longs may have been put in."""
+        place = numbers.astype(np.int64, copy=False) % self.count
+        return (self.bits[place >> 3] >> (place & 7) & 1).astype(bool)
 
 
 def word_count(text: Column) -> Column:

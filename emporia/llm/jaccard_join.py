@@ -22,25 +22,31 @@ sets. Documents with equal sets are one class throughout.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import reduce
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.common import pin, read, small_side
+from emporia.llm.common import BitFilter, pin, read, small_side
 from emporia.llm.repeated_text import text_key
 from emporia.llm.rolling_hash import StretchHashes, mix
 
 # The usual measure of a near copy: shingles of five words, a similarity of 0.8.
 WORDS, PERCENT = 5, 80
-# A shingle in more documents than this counts as frequent. At most so many are told
-# apart; beyond them frequent shingles are treated as rare, which costs time, not links.
-FREQUENT, MOST_FREQUENT = 16, 1_000_000
+# A shingle in more documents than this counts as frequent, and so do the few others that
+# share its bit in a filter of fixed size. Any choice that is the same for all sets is right.
+FREQUENT = 16
 BUFFER = 1_000_000
+# Longer words are hashed by themselves: the running polynomial has known collisions there.
+LONG_WORD = 256
+# Ways to deal frequent shingles into parts, tried while a part comes out empty.
+DEALS = 8
+# Largest table of keys, in bytes, that goes to every executor; most are dealt out instead.
+KEY_BYTES = 4 << 20
 # Times that everybody is compared with one set per key, another one each time.
 ROUNDS = 2
 # The place of a key that is a single shingle: it counts for every pair.
@@ -70,6 +76,9 @@ def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
         edges = np.flatnonzero(np.diff(_GAP[data], prepend=True))
         starts, ends = edges[::2], edges[1::2]
         hashes = StretchHashes(data).of(starts, ends)
+        for i in np.flatnonzero(ends - starts > LONG_WORD):
+            word = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8)
+            hashes[i] = int.from_bytes(word.digest(), "little")
         sizes = np.fromiter((len(t) + 1 for t in texts[first:last]), dtype=np.int64, count=last - first)
         bounds = np.searchsorted(starts, np.cumsum(sizes)).tolist()
         count = max(0, len(hashes) - words + 1)
@@ -122,6 +131,10 @@ def join_keys(shingles: np.ndarray, frequent: np.ndarray, classes: SizeClasses)
     its place and what stands alone in both stay within the shingles in which
     the two may differ. Half a place more marks the keys that are there to meet
     larger sets; two sets that both have such a key meet under another one.
+
+    Empty parts say nothing and are no keys; the place of a key counts the filled
+    ones before it. A set with too few filled parts is dealt again in another way.
+    Two such sets meet there, and a set with enough of them meets either kind.
     """
     needed = prefix_length(len(shingles), classes.percent)
     rare = shingles[~frequent][:needed]
@@ -131,11 +144,21 @@ def join_keys(shingles: np.ndarray, frequent: np.ndarray, classes: SizeClasses)
     keys, places = [rare], [np.full(len(rare), ANY_PLACE)]
     for number in (own, own + 1):
         parts = classes.parts(number)
-        combined = np.arange(parts, dtype=np.uint64) + np.uint64(number << 32)
-        np.add.at(combined, (mix(common + np.uint64(number)) % np.uint64(parts)).astype(np.int64), common * _ODD[62])
-        used = max(0, parts - len(rare))
-        keys.append(mix(combined[:used] ^ _ODD[61]))
-        places.append(np.arange(used) + (0.5 if number > own else 0.0))
+        used, later = max(0, parts - len(rare)), 0.5 if number > own else 0.0
+        parts += parts // 8  # some come out empty
+        for deal in range(DEALS):
+            salt = np.uint64((number << 32) + (deal << 24))
+            part = (mix(common + salt) % np.uint64(parts)).astype(np.int64)
+            combined = np.arange(parts, dtype=np.uint64) + salt
+            np.add.at(combined, part, common * _ODD[62])
+            filled = np.flatnonzero(np.bincount(part, minlength=parts))[:used]
+            keys.append(mix(combined[filled] ^ _ODD[61]))
+            places.append(np.arange(len(filled)) + later)
+            if len(filled) == used:
+                break
+        else:
+            keys.append(mix(np.array([number], dtype=np.uint64) ^ _ODD[59]))
+            places.append(np.array([later]))
     return np.concatenate(keys), np.concatenate(places), len(rare)
 
 
@@ -155,13 +178,6 @@ def differing_bits(one: bytes, other: bytes) -> int:
     return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
 
 
-def _is_in(known: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """Which shingles are in the sorted array ``known``."""
-    if not len(known):
-        return np.zeros(len(shingles), dtype=bool)
-    return known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
-
-
 def _to_count(words: int, percent: int, frequent=None):
     """Shingles whose frequency matters: the first ones of a set by hash, with some to spare.
 
@@ -176,7 +192,7 @@ def _to_count(words: int, percent: int, frequent=None):
             first = 2 * needed + 8
             if frequent is None:
                 found.append(shingles[:first])
-            elif first - _is_in(frequent.value, shingles[:first]).sum() < needed:
+            elif len(shingles[:first]) - frequent.value.has(shingles[:first].view(np.int64)).sum() < needed:
                 found.append(shingles[first:])
             else:
                 found.append(shingles[:0])
@@ -185,16 +201,6 @@ def _to_count(words: int, percent: int, frequent=None):
     return to_count
 
 
-def _most_frequent(counts: DataFrame) -> np.ndarray:
-    """The shingles in more than ``FREQUENT`` documents, from the highest count down while there is room."""
-    often = pin(counts.where(F.col("count") > FREQUENT))
-    levels = often.groupBy("count").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("count")).collect()
-    totals = accumulate(level["n"] for level in levels)
-    least = min((level["count"] for level, total in zip(levels, totals) if total <= MOST_FREQUENT), default=2**62)
-    found = often.where(F.col("count") >= least).select("shingle").toArrow()
-    return found["shingle"].to_numpy().astype(np.int64).view(np.uint64)
-
-
 def _profiles(words: int, percent: int, frequent):
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, classes = frequent.value, SizeClasses(percent)
@@ -204,7 +210,7 @@ def _profiles(words: int, percent: int, frequent):
                 if not len(shingles):
                     rows.append((0, 0, None, None, 0, None))
                     continue
-                is_frequent = _is_in(known, shingles)
+                is_frequent = known.has(shingles.view(np.int64))
                 order = np.arange(1, len(shingles) + 1, dtype=np.uint64) * _ODD[60]
                 set_id = mix(np.array([mix(shingles ^ order).sum(dtype=np.uint64)], dtype=np.uint64)).view(np.int64)[0]
                 keys, places, alone = join_keys(shingles, is_frequent, classes)
@@ -270,13 +276,13 @@ class SimilarityJoin:
         self.cards = pin(sets.agg(F.min("bits").alias("bits"), F.min("key").alias("key"), F.min("doc_id").alias("lowest")))
 
     def _frequent(self):
-        """The most frequent shingles among those that may become keys, sorted, on every executor."""
+        """A filter for the frequent shingles among those that may become keys, on every executor."""
         context = self.texts.sparkSession.sparkContext
-        known, sent = np.empty(0, dtype=np.uint64), None
+        known, sent = BitFilter(), None
         for _ in range(2):
             to_count = F.pandas_udf(_to_count(self.words, self.percent, sent), "array<long>")
             counts = self.texts.select(F.explode(to_count("bytes")).alias("shingle")).groupBy("shingle").count()
-            known = np.union1d(known, _most_frequent(counts))
+            known.add(counts.where(F.col("count") > FREQUENT).select("shingle"))
             sent = context.broadcast(known)
         return sent
 
@@ -305,13 +311,14 @@ class SimilarityJoin:
     def _candidates(self, one: DataFrame, other: DataFrame) -> DataFrame:
         """Sets of different groups that meet under a key and can be similar, as far as their sizes tell."""
         a, b = (x.select("join_key", *[F.col(c).alias(f"{c}_{s}") for c in FIELDS]) for x, s in ((one, "a"), (other, "b")))
-        place = F.least("place_a", "place_b")
+        place = F.floor(F.least("place_a", "place_b"))
+        own_class = (F.col("place_a") == F.floor("place_a")) | (F.col("place_b") == F.floor("place_b"))
         can_match = (
             (F.col("root_a") != F.col("root_b"))
             & (100 * F.col("n_a") >= self.percent * F.col("n_b"))
             & (100 * F.col("n_b") >= self.percent * F.col("n_a"))
             & ((100 + self.percent) * (place + F.col("alone_a") + F.col("alone_b")) <= (100 - self.percent) * (F.col("n_a") + F.col("n_b")))
-            & (place == F.floor(place))
+            & own_class
         )
         pairs = a.join(b, "join_key").where(can_match)
         return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), F.col("n_a").alias("na"), F.col("n_b").alias("nb"))
@@ -321,7 +328,7 @@ class SimilarityJoin:
         keys = self.profiles.select("doc_id", "set_id", "n", "alone", F.explode(F.arrays_zip("keys", "places")).alias("x"))
         own = ["set_id", "n", "alone", F.col("x.keys").alias("join_key"), F.col("x.places").alias("place")]
         entries = keys.select("doc_id", *own)
-        shared = entries.join(small_side(self._open(entries, "set_id")), "join_key")
+        shared = entries.join(small_side(self._open(entries, "set_id"), KEY_BYTES), "join_key")
         entries = pin(shared.groupBy("join_key", "set_id", "n", "alone", "place").agg(F.min("doc_id").alias("doc_id")))
         links: list[DataFrame] = []
         rest = entries.withColumn("root", F.col("set_id"))
@@ -336,7 +343,7 @@ class SimilarityJoin:
             roots = connected(reduce(DataFrame.union, links))
             named = entries.join(roots, F.col("set_id") == F.col("node"), "left")
             named = pin(named.select(*entries.columns, F.coalesce("root", "set_id").alias("root")))
-            rest = pin(named.join(small_side(self._open(named, "root")), "join_key"))
+            rest = pin(named.join(small_side(self._open(named, "root"), KEY_BYTES), "join_key"))
         links.append(self._verified(self._candidates(rest, rest).where("a < b")))
         return reduce(DataFrame.union, links)
 
@@ -360,7 +367,7 @@ class SimilarityJoin:
             linked = pin(lowest.join(connected(links), F.col("set_id") == F.col("node"), "left"))
             root = linked.groupBy("root").agg(F.min("lowest").alias("first")).where("root is not null")
             named = linked.join(root, "root", "left").withColumn("component", F.coalesce("first", "lowest"))
-        named = small_side(pin(named.select("set_id", "component")))
+        named = small_side(pin(named.select("set_id", "component")), KEY_BYTES)
         found = self.profiles.join(named, "set_id", "left")
         component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id"))
         return found.select("doc_id", "key", F.col("n").alias("n_shingles"), component.alias("component_id"))

@@ -97,9 +97,26 @@ def test_similar_sets_share_a_key_with_frequent_shingles_too():
             continue
         keys = [jaccard_join.join_keys(s, s % np.uint64(10) > 0, classes) for s in (one, other)]
         met, a, b = np.intersect1d(keys[0][0], keys[1][0], return_indices=True)
-        place = np.minimum(keys[0][1][a], keys[1][1][b])
+        places = keys[0][1][a], keys[1][1][b]
+        place, own_class = np.floor(np.minimum(*places)), (places[0] % 1 == 0) | (places[1] % 1 == 0)
         alone = keys[0][2] + keys[1][2]
-        assert ((place == np.floor(place)) & (185 * (place + alone) <= 15 * (len(one) + len(other)))).any()
+        assert (own_class & (185 * (place + alone) <= 15 * (len(one) + len(other)))).any()
+
+
+def test_long_words_that_differ_are_different_shingles():
+    a = b"a"
+    b = b"b"
+    for _ in range(11):  # each half the other way round: a known collision of running polynomials
+        a, b = a + b, b + a
+    one, other = jaccard_join.shingle_sets([a, b], 5)
+    assert one[0] != other[0]
+
+
+def test_sets_without_anything_in_common_seldom_share_a_key():
+    draw, classes = np.random.default_rng(4), jaccard_join.SizeClasses(80)
+    keys = [jaccard_join.join_keys(np.unique(draw.integers(0, 2**64, 190, dtype=np.uint64)), np.ones(190, dtype=bool), classes)[0] for _ in range(4000)]
+    _, often = np.unique(np.concatenate([np.unique(k) for k in keys]), return_counts=True)
+    assert often.max() <= 3
 
 
 def test_repeated_passages(docs):
