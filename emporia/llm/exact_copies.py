@@ -18,14 +18,13 @@ Texts are equal when they are the same apart from white space.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from emporia.llm.common import pin, small_side
+from emporia.llm.common import pin, settings, small_side
 from emporia.session import scratch_path
 from emporia.sources.tables import table_path
 
@@ -53,19 +52,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-@contextmanager
-def settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
-    """Session settings for the streams started meanwhile; the earlier ones come back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 class ExactCopies:
     """Groups of equal texts among the documents that have arrived at ``documents``.
 

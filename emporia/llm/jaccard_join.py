@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.common import BitFilter, pin, read, small_side
+from emporia.llm.common import BitFilter, pin, read, settings, small_side
 from emporia.llm.repeated_text import text_key
 from emporia.llm.rolling_hash import StretchHashes, mix
 
@@ -51,6 +51,9 @@ KEY_BYTES = 4 << 20
 ROUNDS = 2
 # The place of a key that is a single shingle: it counts for every pair.
 ANY_PLACE = -float(1 << 40)
+# The many joins of small tables are dealt out too: as broadcasts, each would stay on the
+# driver until its garbage is collected, and together they would fill it.
+DEALT_OUT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 # What an entry under a key tells about its set.
 FIELDS = ("set_id", "n", "alone", "place", "root")
 
@@ -359,6 +362,10 @@ class SimilarityJoin:
         The component is the smallest id that links lead to. A document without
         words is linked with nothing.
         """
+        with settings(self.texts.sparkSession, DEALT_OUT):
+            return pin(self._groups())
+
+    def _groups(self) -> DataFrame:
         lowest = self.cards.select("set_id", "lowest")
         links = pin(self.links())
         if links.isEmpty():
@@ -375,7 +382,7 @@ class SimilarityJoin:
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays."""
-    groups = pin(SimilarityJoin(docs, words, percent).groups())
+    groups = SimilarityJoin(docs, words, percent).groups()
     copies = groups.where("n_shingles > 0 and not doc_id <=> component_id").select(F.col("key").alias("__key"))
     rest = docs.join(small_side(pin(copies.distinct())), text_key() == F.col("__key"), "left_anti")
     # rows that repeat the remaining document, id and text
