@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.operators.joins import broadcast_if_small
-from emporia.session import checkpoint_root
+from emporia.session import checkpoint_root, stored
 
 
 def grouped_itemsets(items: DataFrame, min_support: float, min_count: int) -> DataFrame:
@@ -31,13 +31,13 @@ def grouped_itemsets(items: DataFrame, min_support: float, min_count: int) -> Da
     while True:
         counts = held.groupBy("group", "items").agg(F.count(F.lit(1)).alias("count")).join(sizes, "group")
         enough = (F.col("count") >= min_count) & (F.col("count") / F.col("baskets") >= F.lit(min_support))
-        frequent = counts.where(enough).select("group", "items", "count", "baskets").checkpoint(eager=True)
+        frequent = stored(counts.where(enough).select("group", "items", "count", "baskets"), "itemsets")
         levels.append(frequent)
         if frequent.isEmpty():
             break
         held = held.join(broadcast_if_small(frequent.select("group", "items")), ["group", "items"], "left_semi")
         start, last = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
-        split = held.select("group", "basket", start.alias("start"), last.alias("last")).checkpoint(eager=True)
+        split = stored(held.select("group", "basket", start.alias("start"), last.alias("last")), "itemsets")
         more = split.withColumnRenamed("last", "next")
         both = split.join(more, ["group", "basket", "start"]).where("last < next")
         held = both.select("group", "basket", F.concat("start", F.array("last", "next")).alias("items"))

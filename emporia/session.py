@@ -76,6 +76,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read again.
+
+    For steps that repeat. A checkpoint cuts the lineage, but keeps the size that
+    the planner guessed, and each join multiplies the guesses of its sides. After
+    a few repetitions these numbers alone take more memory than the data. A table
+    that is read has the size of its files.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
