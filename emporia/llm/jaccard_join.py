@@ -31,9 +31,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.common import BitFilter, pin, read, settings, small_side
+from emporia.llm.common import BitFilter, pin, read, small_side
 from emporia.llm.repeated_text import text_key
 from emporia.llm.rolling_hash import StretchHashes, mix
+from emporia.session import stored
 
 # The usual measure of a near copy: shingles of five words, a similarity of 0.8.
 WORDS, PERCENT = 5, 80
@@ -51,9 +52,6 @@ KEY_BYTES = 4 << 20
 ROUNDS = 2
 # The place of a key that is a single shingle: it counts for every pair.
 ANY_PLACE = -float(1 << 40)
-# The many joins of small tables are dealt out too: as broadcasts, each would stay on the
-# driver until its garbage is collected, and together they would fill it.
-DEALT_OUT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 # What an entry under a key tells about its set.
 FIELDS = ("set_id", "n", "alone", "place", "root")
 
@@ -247,17 +245,16 @@ def connected(links: DataFrame) -> DataFrame:
     Every round takes the smallest root among the neighbours and then that
     root's own root, so long chains shrink by half or more.
     """
-    both = pin(links.select("a", "b").union(links.select("b", "a")).distinct())
-    roots = pin(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")))
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")), "roots")
     while True:
         near = both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
         lower = roots.join(near, F.col("node") == F.col("a")).select(
             "node", F.col("root").alias("old"), F.least("root", "near").alias("mid")
         )
         above = roots.select(F.col("node").alias("up"), F.col("root").alias("top"))
-        moved = pin(
-            lower.join(above, F.col("mid") == F.col("up")).select("node", "old", F.least("mid", "top").alias("root"))
-        )
+        moved = lower.join(above, F.col("mid") == F.col("up"))
+        moved = stored(moved.select("node", "old", F.least("mid", "top").alias("root")), "roots")
         roots = moved.select("node", "root")
         if moved.where("root != old").isEmpty():
             return roots
@@ -339,7 +336,7 @@ class SimilarityJoin:
             # first the oldest document, as copies mostly come after their original
             order = F.xxhash64("set_id", F.lit(number)) if number else F.coalesce("doc_id", F.lit(2**62))
             pivots = rest.groupBy("join_key").agg(F.min_by(F.struct(*FIELDS), order).alias("x")).select("join_key", "x.*")
-            found = pin(self._verified(self._candidates(pivots, rest)))
+            found = stored(self._verified(self._candidates(pivots, rest)), "links")
             if found.isEmpty():
                 continue
             links.append(found)
@@ -362,12 +359,8 @@ class SimilarityJoin:
         The component is the smallest id that links lead to. A document without
         words is linked with nothing.
         """
-        with settings(self.texts.sparkSession, DEALT_OUT):
-            return pin(self._groups())
-
-    def _groups(self) -> DataFrame:
         lowest = self.cards.select("set_id", "lowest")
-        links = pin(self.links())
+        links = stored(self.links(), "links")
         if links.isEmpty():
             named = lowest.withColumn("component", F.col("lowest"))
         else:
@@ -382,7 +375,7 @@ class SimilarityJoin:
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays."""
-    groups = SimilarityJoin(docs, words, percent).groups()
+    groups = pin(SimilarityJoin(docs, words, percent).groups())
     copies = groups.where("n_shingles > 0 and not doc_id <=> component_id").select(F.col("key").alias("__key"))
     rest = docs.join(small_side(pin(copies.distinct())), text_key() == F.col("__key"), "left_anti")
     # rows that repeat the remaining document, id and text
