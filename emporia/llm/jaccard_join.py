@@ -46,10 +46,10 @@ BUFFER = 1_000_000
 LONG_WORD = 256
 # Ways to deal frequent shingles into parts, tried while a part comes out empty.
 DEALS = 8
-# Largest table of keys, in bytes, that goes to every executor; most are dealt out instead.
-KEY_BYTES = 4 << 20
+# Bits of the filter for keys that several sets have.
+KEY_BITS = 1 << 28
 # Times that everybody is compared with one set per key, another one each time.
-ROUNDS = 2
+ROUNDS = 3
 # The place of a key that is a single shingle: it counts for every pair.
 ANY_PLACE = -float(1 << 40)
 # What an entry under a key tells about its set.
@@ -229,6 +229,13 @@ def _sets(words: int):
     return sets
 
 
+def _are_in(known):
+    def are_in(keys: pd.Series) -> pd.Series:
+        return pd.Series([None if k is None else known.value.has(k) for k in keys], dtype=object)
+
+    return are_in
+
+
 def _may_match(percent: int):
     def may_match(one: pd.Series, other: pd.Series, sizes: pd.Series) -> pd.Series:
         found = [
@@ -323,27 +330,37 @@ class SimilarityJoin:
         pairs = a.join(b, "join_key").where(can_match)
         return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), F.col("n_a").alias("na"), F.col("n_b").alias("nb"))
 
+    def _entries(self) -> DataFrame:
+        """A row for each set and each of its keys that another set has too, and a few others."""
+        keys = self.profiles.select("set_id", F.explode("keys").alias("join_key"))
+        shared = self.texts.sparkSession.sparkContext.broadcast(BitFilter(KEY_BITS).add(self._open(keys, "set_id")))
+        is_shared = F.pandas_udf(_are_in(shared), "array<boolean>")
+        marked = self.profiles.withColumn("shared", is_shared("keys"))
+        found = marked.select("doc_id", "set_id", "n", "alone", F.explode(F.arrays_zip("keys", "places", "shared")).alias("x"))
+        own = ["set_id", "n", "alone", F.col("x.keys").alias("join_key"), F.col("x.places").alias("place")]
+        found = found.where("x.shared").select("doc_id", *own)
+        return pin(found.groupBy("join_key", "set_id", "n", "alone", "place").agg(F.min("doc_id").alias("doc_id")))
+
     def links(self) -> DataFrame:
         """Verified links ``a``, ``b`` between sets, enough of them to connect all that are linked."""
-        keys = self.profiles.select("doc_id", "set_id", "n", "alone", F.explode(F.arrays_zip("keys", "places")).alias("x"))
-        own = ["set_id", "n", "alone", F.col("x.keys").alias("join_key"), F.col("x.places").alias("place")]
-        entries = keys.select("doc_id", *own)
-        shared = entries.join(small_side(self._open(entries, "set_id"), KEY_BYTES), "join_key")
-        entries = pin(shared.groupBy("join_key", "set_id", "n", "alone", "place").agg(F.min("doc_id").alias("doc_id")))
+        entries = self._entries()
         links: list[DataFrame] = []
         rest = entries.withColumn("root", F.col("set_id"))
+        others = ["join_key", *[c for c in rest.columns if c not in ("join_key", "set_id")]]
         for number in range(ROUNDS):
             # first the oldest document, as copies mostly come after their original
-            order = F.xxhash64("set_id", F.lit(number)) if number else F.coalesce("doc_id", F.lit(2**62))
-            pivots = rest.groupBy("join_key").agg(F.min_by(F.struct(*FIELDS), order).alias("x")).select("join_key", "x.*")
-            found = stored(self._verified(self._candidates(pivots, rest)), "links")
+            order = F.xxhash64("set_id", F.lit(number)) if number > 1 else F.coalesce("doc_id", F.lit(2**62))
+            # at first each set comes with its smallest key only, which most copies of a text share
+            met = rest if number else rest.groupBy("set_id").agg(F.min(F.struct(*others)).alias("x")).select("set_id", "x.*")
+            pivots = met.groupBy("join_key").agg(F.min_by(F.struct(*FIELDS), order).alias("x")).select("join_key", "x.*")
+            found = stored(self._verified(self._candidates(pivots, met)), "links")
             if found.isEmpty():
                 continue
             links.append(found)
             roots = connected(reduce(DataFrame.union, links))
             named = entries.join(roots, F.col("set_id") == F.col("node"), "left")
             named = pin(named.select(*entries.columns, F.coalesce("root", "set_id").alias("root")))
-            rest = pin(named.join(small_side(self._open(named, "root"), KEY_BYTES), "join_key"))
+            rest = pin(named.join(small_side(self._open(named, "root")), "join_key"))
         links.append(self._verified(self._candidates(rest, rest).where("a < b")))
         return reduce(DataFrame.union, links)
 
@@ -367,7 +384,7 @@ class SimilarityJoin:
             linked = pin(lowest.join(connected(links), F.col("set_id") == F.col("node"), "left"))
             root = linked.groupBy("root").agg(F.min("lowest").alias("first")).where("root is not null")
             named = linked.join(root, "root", "left").withColumn("component", F.coalesce("first", "lowest"))
-        named = small_side(pin(named.select("set_id", "component")), KEY_BYTES)
+        named = small_side(pin(named.select("set_id", "component")))
         found = self.profiles.join(named, "set_id", "left")
         component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id"))
         return found.select("doc_id", "key", F.col("n").alias("n_shingles"), component.alias("component_id"))
