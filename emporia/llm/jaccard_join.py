@@ -342,7 +342,7 @@ class SimilarityJoin:
         return pin(found.groupBy("join_key", "set_id", "n", "alone", "place").agg(F.min("doc_id").alias("doc_id")))
 
     def links(self) -> DataFrame:
-        """Verified links ``a``, ``b`` between sets, enough of them to connect all that are linked."""
+        """Pairs ``a``, ``b`` of sets that connect all sets which verified links connect, and no others."""
         entries = self._entries()
         links: list[DataFrame] = []
         rest = entries.withColumn("root", F.col("set_id"))
@@ -358,6 +358,8 @@ class SimilarityJoin:
                 continue
             links.append(found)
             roots = connected(reduce(DataFrame.union, links))
+            # one link per set connects the same sets from here on
+            links = [roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))]
             named = entries.join(roots, F.col("set_id") == F.col("node"), "left")
             named = pin(named.select(*entries.columns, F.coalesce("root", "set_id").alias("root")))
             rest = pin(named.join(small_side(self._open(named, "root")), "join_key"))
