@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 from itertools import groupby
@@ -37,6 +37,14 @@ DROPPED_WORDS = APART_WORDS | frozenset(
     "banner sidebar nav navbar navigation menu breadcrumb breadcrumbs pagination footer header masthead signup login "
     "search share sharing social widget complementary contentinfo".split()
 )
+# Of the words for texts apart, those that parts of an article are called by, too: there, more than the name decides.
+EITHER_WORDS = frozenset("discussion notice notices alert related".split())
+# A paragraph of so many characters is more than a notice or a list of titles.
+LONG_PARAGRAPH = 200
+# Reader comments come as entries of a list, as articles, or with a form to reply.
+ENTRY_TAGS = frozenset("article li form textarea".split())
+# Paths name so many levels; deeper elements share the path of the last one.
+DEEPEST = 200
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption "
@@ -48,10 +56,12 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 RAW_TAGS = frozenset({"script", "style", "textarea", "title", "noscript", "iframe"})
 
+# As in browsers, a quote opens a value only right after the equals sign; elsewhere it is a character like others.
+VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.S
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*+{VALUE}|=)*+)(?:>|\Z)", re.S
 )
-NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+ATTRIBUTE = re.compile(rf"([^\s/>=]++)(?:\s*+=\s*+({VALUE}))?")
 WORDS = re.compile(r"[a-z]+")
 SPACES = re.compile(r"\s+")
 
@@ -63,9 +73,16 @@ class Element:
     parent: Element | None
     # the innermost article or main around it
     article: Element | None = None
+    # the innermost container, which may be the element itself
+    container: Element | None = None
     # how surely it is no part of the article by its tag and names, from 0 to 3, and what speaks against that
     doubt: int = 0
     holds: int = 0
+    # its name in the article may mean a part of it as well
+    either: bool = False
+    # longest block of running text within, and whether entries of readers are there
+    longest: int = 0
+    entries: bool = False
     dropped: bool = False
     inside: bool = False
     # length of the text outside links, without that of elements in doubt 3
@@ -86,7 +103,13 @@ Run = list[tuple[str, Element, bool]]
 
 
 def _names(attributes: str) -> dict[str, str]:
-    return {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMES.finditer(attributes)}
+    """Class, id and role of a start tag; of repeated ones the first counts."""
+    names: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(attributes):
+        name, value = m[1].lower(), m[2]
+        if value and name in ("class", "id", "role"):
+            names.setdefault(name, (value[1:-1] if value[0] in "\"'" else value).lower())
+    return names
 
 
 def doubt(tag: str, names: dict[str, str], article: Element | None) -> int:
@@ -110,25 +133,47 @@ def doubt(tag: str, names: dict[str, str], article: Element | None) -> int:
     return least if article or DROPPED_WORDS.isdisjoint(WORDS.findall(found)) else 1
 
 
+def only_either(tag: str, names: dict[str, str]) -> bool:
+    """Whether nothing but a name that parts of an article have, too, speaks against an element in an article."""
+    found = f"{names.get('class', '')} {names.get('role', '')}".split()
+    return tag not in DROPPED_TAGS and tag != "article" and DROPPED_WORDS.intersection(found) <= EITHER_WORDS
+
+
 def drop(elements: list[Element], runs: list[Run]) -> None:
     """Mark what is dropped: elements in doubt, unless the article is in them.
 
     The longest article and the longest main keep all that is around them, and
     any other keeps what is in doubt 1. Where there is none, an element that
-    holds most of the running text stays, if it is not in doubt 3.
+    holds most of the running text stays, if it is not in doubt 3. A part of an
+    article that is called a discussion or a notice stays if it has a long
+    paragraph and no entries of readers.
     """
     for run in runs:
+        length = 0
         for text, element, linked in run:
-            element.running += 0 if linked else len(text.strip())
+            running = 0 if linked else len(text.strip())
+            element.running += running
+            length += running
+        run[0][1].longest = max(run[0][1].longest, length)
     for element in reversed(elements[1:]):
+        outer = element.parent
+        if element.either and element.longest >= LONG_PARAGRAPH and not element.entries:
+            element.doubt = 0
         if element.doubt < 3:
-            element.parent.running += element.running
+            outer.running += element.running
+        outer.longest = max(outer.longest, element.longest)
+        outer.entries = outer.entries or element.entries or element.tag in ENTRY_TAGS or (element.doubt == 3 and not element.either)
+    apart: set[Element] = set()
+    for element in elements[1:]:
+        if element.doubt == 3 or element.parent in apart:
+            apart.add(element)
     for tag in ("article", "main"):
         found = [e for e in elements if e.tag == tag and e.running and not (e.article and e.article.tag == "article")]
-        longest = max(found, key=lambda e: (all(x.doubt < 3 for x in e.around()), e.running), default=None)
+        longest = max(found, key=lambda e: (e not in apart, e.running), default=None)
         for one in found:
-            for element in one.parent.around():
-                element.holds = max(element.holds, 3 if one is longest else 1)
+            one.parent.holds = max(one.parent.holds, 3 if one is longest else 1)
+    for element in reversed(elements[1:]):
+        element.parent.holds = max(element.parent.holds, element.holds)
     for element in elements[1:]:
         element.dropped = element.dropped or element.parent.dropped
         if element.doubt > element.holds and not element.dropped:
@@ -138,9 +183,15 @@ def drop(elements: list[Element], runs: list[Run]) -> None:
 
 
 def parse(html: str) -> tuple[list[Element], list[Run]]:
-    """All elements of a page, outer ones first, and its text in runs."""
+    """All elements of a page, outer ones first, and its text in runs.
+
+    Takes time in proportion to the page, however deep and broken its nesting.
+    """
     root = Element("", "", None)
     elements, stack = [root], [root]
+    # places in the stack of the open elements of each tag, and under "" of all blocks
+    places: dict[str, list[int]] = defaultdict(list)
+    paths: dict[str, str] = {}
     runs: list[Run] = []
     run: Run = []
     in_link = 0
@@ -151,13 +202,19 @@ def parse(html: str) -> tuple[list[Element], list[Run]]:
             runs.append(run)
             run = []
 
+    def innermost(tags: Iterable[str]) -> int:
+        return max((places[tag][-1] for tag in tags if places[tag]), default=0)
+
     def close(depth: int) -> None:
         nonlocal in_link
         while len(stack) > depth:
-            if stack[-1].tag in BLOCK_TAGS or stack[-1].tag in DROPPED_TAGS:
+            tag = stack.pop().tag
+            places[tag].pop()
+            if tag in BLOCK_TAGS:
+                places[""].pop()
+            if tag in BLOCK_TAGS or tag in DROPPED_TAGS:
                 flush()
-            in_link -= stack[-1].tag == "a"
-            stack.pop()
+            in_link -= tag == "a"
 
     def add(piece: str) -> None:
         if piece and not stack[-1].dropped:
@@ -171,14 +228,13 @@ def parse(html: str) -> tuple[list[Element], list[Run]]:
         if not tag:
             continue
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                close(depth)
+            if places[tag]:
+                close(places[tag][-1])
             continue
         if tag in BLOCK_TAGS:
             flush()
             # a new block ends an open paragraph, with whatever was left open in it
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in BLOCK_TAGS), 0)
+            depth = innermost(("",))
             if depth and stack[depth].tag == "p":
                 close(depth)
         elif tag == "br":
@@ -186,21 +242,27 @@ def parse(html: str) -> tuple[list[Element], list[Run]]:
         if tag in EMPTY_TAGS:
             continue
         if tag in ENDS:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in ("ul", "ol", "dl", "table", tag)), 0)
+            depth = innermost(("ul", "ol", "dl", "table", tag))
             if depth and stack[depth].tag in ENDS[tag]:
                 close(depth)
         top, names = stack[-1], _names(attributes) if "=" in attributes else {}
         if tag in INERT_TAGS or tag in DROPPED_TAGS:
             flush()
         path = top.path
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS and len(places[""]) < DEEPEST:
             kinds = sorted({re.sub(r"\d+", "", c) for c in names.get("class", "").split()} - {""})
             path = f"{top.path}/{'.'.join([tag, *kinds])}"
+            path = paths.setdefault(path, path)
         in_link += tag == "a"
         article = top if top.tag in ("article", "main") else top.article
         inert = top.dropped or tag in INERT_TAGS
-        stack.append(Element(tag, path, top, article, doubt(tag, names, article), dropped=inert))
-        elements.append(stack[-1])
+        element = Element(tag, path, top, article, doubt=doubt(tag, names, article), dropped=inert)
+        element.container = element if is_container(element) else top.container
+        element.either = article is not None and element.doubt == 3 and only_either(tag, names)
+        for kind in (tag, "") if tag in BLOCK_TAGS else (tag,):
+            places[kind].append(len(stack))
+        stack.append(element)
+        elements.append(element)
         if tag in RAW_TAGS:
             # what looks like markup in there is none
             end = re.compile(f"</{tag}", re.I).search(html, at)
@@ -238,14 +300,18 @@ def article_path(elements: list[Element], runs: list[Run]) -> str | None:
     scores: dict[str, float] = defaultdict(float)
     first: dict[str, Element] = {}
     for _, element, value in text_blocks(runs):
-        for share, container in zip((1.0, 0.5), filter(is_container, element.around())):
-            scores[container.path] += share * value
-            first.setdefault(container.path, container)
+        container = element.container
+        for share in (1.0, 0.5):
+            if container:
+                scores[container.path] += share * value
+                first.setdefault(container.path, container)
+                container = container.parent.container
         element.blocks += value > 0
     # of equals the outer one, then the first by name
     found = [(-score, path.count("/"), path) for path, score in scores.items() if score > 0]
     if not found:
-        return None
+        # running text outside all containers: the page is a bare piece of an article
+        return "" if any(e.blocks for e in elements) else None
     around = list(first[min(found)[2]].around())
     for tag in ("article", "main"):
         if named := [e for e in around if e.tag == tag]:
@@ -302,7 +368,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page.
 
     Blocks are separated by one line feed. A page without an article, or
-    without html, has an empty text. Pages without a host vote together.
+    without html, has an empty text. Pages without a host vote together. Equal
+    rows give equal rows; other columns are left out, whatever their names.
     """
     winners = small_side(pin(host_paths(pages))).withColumnRenamed("host", "__host")
     found = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import fnmatch
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -120,3 +121,28 @@ def test_comments_do_not_count_as_the_article():
     comments = "<div class=comments>" + "<article class=comment><p>a comment made up for the test</article>" * 9 + "</div>"
     assert main_text(f"<body><article><p>Short{comments}</article>") == ["Short"]
     assert main_text(f"<body><article><p>Short</article>{comments}") == ["Short"]
+
+
+def test_quotes_open_a_value_only_after_the_equals_sign():
+    for start in ("<img alt=Bob's src=x>", "<img alt = 'a > b'>", '<img alt="a > b">', '<img alt="x"">', "<img alt=a'b=\">"):
+        assert main_text(f"<body><article><p>{start}First it's gone</p><p>It's back</p></article>") == ["First it's gone", "It's back"]
+    assert main_text('<body><article><p><b data-class="comment" title="class=comment">kept</b></article>') == ["kept"]
+
+
+def test_parts_of_an_article_may_be_called_a_discussion_or_a_notice():
+    long = "words of a part " * 20
+    for start in ("<section class=discussion>", "<div class=notice>"):
+        part = f"<article><p>{long}{start}<h2>Results</h2><p>{long}"
+        assert main_text(f"<body>{part}</article>") == [long.strip(), "Results", long.strip()]
+    # short notices and comments of readers, made up for the test
+    for apart in ("<div class=notice>We use cookies</div>", f"<div class=discussion><ul><li>{long}</ul></div>",
+                  f"<div class=discussion><div class=comment>{long}</div></div>"):
+        assert main_text(f"<body><article><p>{long}{apart}</article>") == [long.strip()]
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    n = 100_000
+    for page in ("<div>" * n + "</b></i>text" * n, "<b>" * n + "<p>text</p>" * n, "<main>" * n + "text", "<div><b>" * n + "text</p>" * n):
+        start = time.process_time()
+        assert "text" in extract_text(page, None)
+        assert time.process_time() - start < 20
