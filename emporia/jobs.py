@@ -25,6 +25,7 @@ from emporia.plans import return_origins as returns
 from emporia.plans import sales_cube as cube
 from emporia.session import checkpoint_root, scratch_path, shuffle_partitions
 from emporia.sources import generate
+from emporia.sources.extract_folder import read_extract_folder
 from emporia.sources.tables import read_raw_extract, read_table
 from emporia.streaming import fact_append
 from emporia.streaming import sales_streams as streams
@@ -169,6 +170,18 @@ def star_a_etl(
     return warehouse.load_sales_star(read_raw_extract(spark, tables_dir), root, anchor)
 
 
+def extract_folder_to_star(
+    spark: SparkSession, folder: str, root: str | None = None, anchor: datetime = star_a.DEFAULT_ANCHOR
+) -> DataFrame:
+    """Load the workbooks and CSV files of a folder into the stored sales-only star; one row of counts.
+
+    ``folder`` holds the extracts as shops export them. If one cannot be read
+    or lacks a column, the star under ``root`` stays as it was.
+    """
+    root = root or scratch_path(spark, "sales-star")
+    return warehouse.load_sales_star(read_extract_folder(spark, folder), root, anchor)
+
+
 def _stored_sales_star(spark: SparkSession, tables_dir: str, root: str | None) -> dict:
     if root is None:
         root = scratch_path(spark, "sales-star")
