@@ -25,8 +25,10 @@ HOST_RULES = {
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
     "odd_word_length": "word_chars < 3 * n_words or word_chars > 12 * n_words",
 }
-# Shrunk failure rate from which a host is held to break a rule as a habit.
-HABIT = 0.02
+# A host breaks a rule as a habit when its shrunk failure rate is so many times the rate of all hosts,
+EXCESS = 1.5
+# or when it is this high, whatever the others do.
+HABIT = 0.5
 
 
 def _repeated_words(words: Column, width: int) -> Column:
@@ -93,6 +95,7 @@ def host_habits(measured: DataFrame, host: str) -> DataFrame:
 
     Only counts per host are shuffled. The beta prior of a rule is fitted to
     the hosts' rates by their mean and their spread beyond what chance gives.
+    Where hosts differ by no more than chance, none stands out.
     """
     counts = [F.count_if(F.expr(rule)).alias(name) for name, rule in HOST_RULES.items()]
     hosts = pin(
@@ -112,7 +115,7 @@ def host_habits(measured: DataFrame, host: str) -> DataFrame:
         between = ((spread[rule] or 0.0) - chance * total["hosts"]) / (total["n"] or 1)
         weight = min(max(chance / between - 1, 1.0), 1e6) if between > 0 else 1e6
         rate = (F.col(rule) + mean * weight) / (F.col("__n") + weight)
-        verdicts.append(((rate >= HABIT) & (F.col(rule) > 0)).alias(rule))
+        verdicts.append(((rate >= min(EXCESS * mean, HABIT)) & (F.col(rule) > 0)).alias(rule))
     habits = hosts.select("__host", *verdicts)
     return habits.where(" or ".join(HOST_RULES))
 
@@ -122,7 +125,7 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
 
     A document goes when it fails the base rule (too few words, or too many
     within repeated windows), or when it breaks a rule that its host breaks as
-    a habit. One that breaks no rule always stays, whatever its host; one
+    a habit, more often than hosts do at large. One that breaks no rule always stays, whatever its host; one
     without a host is judged by the base rule alone. Columns of the input with
     the names of the measures are replaced.
     """
@@ -145,7 +148,10 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with their own columns."""
+    """The documents that the rules keep, with their own columns.
+
+    Null and empty texts have too few words, so they go. Equal rows are judged alike.
+    """
     whole = docs.select(F.struct("*").alias("__doc"), "text", "source")
     return judge_documents(whole).where("kept").select("__doc.*")
 

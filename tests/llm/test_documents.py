@@ -64,6 +64,19 @@ def test_a_habit_of_the_host_counts_only_against_those_who_share_it(spark):
     assert kept == {i for i, text, _ in rows if text == clean} | {9999}
 
 
+def test_a_host_is_compared_with_all_hosts(spark):
+    clean, noisy = " ".join(f"word{i}" for i in range(40)), " ".join(f"w{i} $$$$" for i in range(40))
+
+    def habits(noisy_of_100: dict[str, int]) -> set[str]:
+        rows = [(noisy if i < n else clean, host) for host, n in noisy_of_100.items() for i in range(100)]
+        found = quality_rules.text_measures(spark.createDataFrame(rows, "text string, source string"))
+        return {r["__host"] for r in quality_rules.host_habits(found, "source").where("many_symbols").collect()}
+
+    assert habits({f"host{i}": 8 + i % 3 for i in range(10)}) == set()
+    assert habits({f"host{i}": 5 for i in range(9)} | {"worse": 40}) == {"worse"}
+    assert habits({"one": 90, "two": 90}) == {"one", "two"}
+
+
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (2, 60)])
 def test_near_copies(docs, words, percent):
     rows = docs.select("doc_id", "text").collect()
