@@ -63,7 +63,6 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(rf"([^\s/>=]++)(?:\s*+=\s*+({VALUE}))?")
 WORDS = re.compile(r"[a-z]+")
-SPACES = re.compile(r"\s+")
 
 
 @dataclass(slots=True, eq=False)
@@ -234,9 +233,8 @@ def parse(html: str) -> tuple[list[Element], list[Run]]:
         if tag in BLOCK_TAGS:
             flush()
             # a new block ends an open paragraph, with whatever was left open in it
-            depth = innermost(("",))
-            if depth and stack[depth].tag == "p":
-                close(depth)
+            if places[""] and stack[places[""][-1]].tag == "p":
+                close(places[""][-1])
         elif tag == "br":
             add(" ")
         if tag in EMPTY_TAGS:
@@ -259,8 +257,9 @@ def parse(html: str) -> tuple[list[Element], list[Run]]:
         element = Element(tag, path, top, article, doubt=doubt(tag, names, article), dropped=inert)
         element.container = element if is_container(element) else top.container
         element.either = article is not None and element.doubt == 3 and only_either(tag, names)
-        for kind in (tag, "") if tag in BLOCK_TAGS else (tag,):
-            places[kind].append(len(stack))
+        places[tag].append(len(stack))
+        if tag in BLOCK_TAGS:
+            places[""].append(len(stack))
         stack.append(element)
         elements.append(element)
         if tag in RAW_TAGS:
@@ -280,7 +279,7 @@ def text_blocks(runs: list[Run]) -> Iterator[tuple[str, Element, int]]:
             if dropped:
                 continue
             kept = list(pieces)
-            block = SPACES.sub(" ", unescape("".join([text for text, _, _ in kept]))).strip()
+            block = " ".join(unescape("".join([text for text, _, _ in kept])).split())
             if block:
                 yield block, kept[0][1], len(block) - 2 * sum(len(text) for text, _, linked in kept if linked)
 
