@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emporia import jobs
 from emporia.operators import itemsets
+from emporia.operators.box_tree import BoxTree
 from emporia.operators.kmeans import fit_kmeans
 from emporia.operators.metrics import adjusted_rand_index_value, macro_metrics
 from emporia.operators.pairwise import nearest_neighbours, silhouette
@@ -126,6 +127,33 @@ def test_pca_matches_numpy(spark, small_dir):
     assert ratio["explained"] == pytest.approx((values[0] + values[1]) / values.sum())
 
 
+def _points(spark, n: int, seed: int):
+    """Made-up points: most in a square, some of them copies, and a few far outside."""
+    x = np.random.default_rng(seed).uniform(0, 1, (n, 2)).round(2)
+    x[: n // 10] = x[0]
+    x[-3:] *= 50
+    rows = [(i, float(a), float(b), "ab"[i % 2]) for i, (a, b) in enumerate(x)]
+    return x, spark.createDataFrame(rows, "id long, x double, y double, class string")
+
+
+def test_neighbours_are_exact_across_cells(spark):
+    (tx, train), (qx, test) = _points(spark, 600, 1), _points(spark, 90, 2)
+    found = nearest_neighbours(train, test, ["x", "y"], k=5, block_rows=40).collect()
+    got = {(r["qid"], r["rank"]): r["tid"] for r in found}
+    d2 = (qx[:, None, 0] - tx[None, :, 0]) ** 2 + (qx[:, None, 1] - tx[None, :, 1]) ** 2
+    best = np.argsort(d2, axis=1, kind="stable")[:, :5]
+    assert got == {(q, rank + 1): t for q, row in enumerate(best.tolist()) for rank, t in enumerate(row)}
+
+
+def test_a_search_reaches_few_cells(spark):
+    x, points = _points(spark, 2000, 3)
+    tree = BoxTree.of(points, ["x", "y"], 2000, 32)
+    cells = [(int(c), float(a), float(b)) for c, (a, b) in zip(tree.cell_of(x), x)]
+    tree.fit_boxes(spark.createDataFrame(cells, "cell int, x double, y double"), ["x", "y"])
+    at, _ = tree.cells_within(x, np.full(len(x), 0.02**2))
+    assert tree.levels == 6 and len(at) < 4 * len(x)
+
+
 @pytest.mark.parametrize("block_rows", [16, 4096])
 def test_knn_matches_brute_force(spark, small_dir, block_rows):
     complete = jobs.complete_specimens(spark, small_dir)
