@@ -13,7 +13,7 @@ from emporia.operators import itemsets
 from emporia.operators.box_tree import BoxTree
 from emporia.operators.kmeans import fit_kmeans
 from emporia.operators.metrics import adjusted_rand_index_value, macro_metrics
-from emporia.operators.pairwise import nearest_neighbours, silhouette
+from emporia.operators.pairwise import approximate_neighbours, nearest_neighbours, silhouette
 from emporia.plans import classification, clustering, features, rules_sql
 from emporia.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_frame, spark_rows
@@ -154,6 +154,13 @@ def test_a_search_reaches_few_cells(spark):
     assert tree.levels == 6 and len(at) < 4 * len(x)
 
 
+def test_approximate_neighbours_with_many_cells(spark):
+    _, points = _points(spark, 3000, 4)
+    exact = nearest_neighbours(points, points, ["x", "y"], k=3).select("qid", "d2", "rank")
+    found = approximate_neighbours(points, points, ["x", "y"], k=3, cells=400, probes=8).select("qid", "d2", "rank")
+    assert exact.intersect(found).count() >= 0.9 * exact.count()
+
+
 @pytest.mark.parametrize("block_rows", [16, 4096])
 def test_knn_matches_brute_force(spark, small_dir, block_rows):
     complete = jobs.complete_specimens(spark, small_dir)
