@@ -13,7 +13,7 @@ from emporia.operators import itemsets
 from emporia.operators.box_tree import BoxTree
 from emporia.operators.kmeans import fit_kmeans
 from emporia.operators.metrics import adjusted_rand_index_value, macro_metrics
-from emporia.operators.pairwise import approximate_neighbours, nearest_neighbours, silhouette
+from emporia.operators.pairwise import _k_best_per_cell, approximate_neighbours, nearest_neighbours, silhouette
 from emporia.plans import classification, clustering, features, rules_sql
 from emporia.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_frame, spark_rows
@@ -145,6 +145,28 @@ def test_neighbours_are_exact_across_cells(spark):
     assert got == {(q, rank + 1): t for q, row in enumerate(best.tolist()) for rank, t in enumerate(row)}
 
 
+def test_rows_beyond_the_known_distance_are_left_out(spark):
+    train = spark.createDataFrame([(i, float(i), "a", 0) for i in range(10)], "tid long, x double, label string, cell int")
+    test = spark.createDataFrame([(1, 3.0, 1.0, 0), (2, 20.0, 4.0, 0)], "qid long, x double, within double, cell int")
+    found = _k_best_per_cell(test, train, ["x"], 5, 4).collect()
+    assert sorted((r["qid"], r["tid"]) for r in found) == [(1, 2), (1, 3), (1, 4)]
+
+
+def test_a_split_moves_no_rows(spark):
+    split = features.train_test_split(spark.range(1000))
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "ExistingRDD" not in plan
+    order = spark.range(1000).orderBy(F.xxhash64(F.lit(42), "id"))
+    assert {r["id"] for r in split.where("split = 'train'").collect()} == {r["id"] for r in order.take(800)}
+
+
+@pytest.mark.parametrize("size", [0.2, 0.5, 0.9999])
+def test_a_split_is_exact_with_equal_and_missing_keys(spark, size):
+    df = spark.createDataFrame([(None,)] * 40 + [(7,)] * 40 + [(i,) for i in range(20)], "id long")
+    split = spark_rows(features.with_split(df, size))["split"].value_counts()
+    assert split.get("train", 0) == int(100 * (1 - size)) and split.sum() == 100
+
+
 def test_a_search_reaches_few_cells(spark):
     x, points = _points(spark, 2000, 3)
     tree = BoxTree.of(points, ["x", "y"], 2000, 32)
