@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia import jobs
-from emporia.operators import itemsets
+from emporia.operators import itemsets, kmeans
 from emporia.operators.box_tree import BoxTree
 from emporia.operators.kmeans import fit_kmeans
 from emporia.operators.metrics import adjusted_rand_index_value, macro_metrics
@@ -127,6 +127,20 @@ def test_pca_matches_numpy(spark, small_dir):
     assert ratio["explained"] == pytest.approx((values[0] + values[1]) / values.sum())
 
 
+def test_late_steps_read_only_rows_that_can_change(spark, monkeypatch):
+    x = np.random.default_rng(5).uniform(0, 1, (4000, 2))
+    df = spark.createDataFrame(x.tolist(), "x double, y double").persist()
+    settled, _ = kmeans._lloyd(df, ["x", "y"], sorted(tuple(row) for row in x[:4].tolist()), 300)
+    start = [(a + 0.002, b) for a, b in settled]
+    read, sums = [], kmeans._sums
+    monkeypatch.setattr(kmeans, "_sums", lambda data, *rest: read.append(data.count()) or sums(data, *rest))
+    centres, sizes = kmeans._lloyd(df, ["x", "y"], start, 300)
+    near = ((x[:, None] - np.array(centres)) ** 2).sum(-1).argmin(1)
+    assert sizes == np.bincount(near).tolist()
+    assert np.allclose(centres, [x[near == i].mean(0) for i in range(4)], rtol=0, atol=1e-12)
+    assert sum(n < 2000 for n in read) > len(read) / 2
+
+
 def _points(spark, n: int, seed: int):
     """Made-up points: most in a square, some of them copies, and a few far outside."""
     x = np.random.default_rng(seed).uniform(0, 1, (n, 2)).round(2)
