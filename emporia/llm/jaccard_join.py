@@ -18,6 +18,11 @@ document per key, which joins the members of large groups of copies in steps
 that grow with the group, not with its square; then documents are compared
 across the groups that remain under a key. Every link is verified on the full
 sets. Documents with equal sets are one class throughout.
+
+Many versions of one text that are too far apart to be linked stay a crowd under
+their keys. They are compared with one of them, the hub. Two similar sets that are
+not both similar to the hub differ from it in the same shingles, at least in part,
+and of a crowd only those that do are compared with each other.
 """
 
 from __future__ import annotations
@@ -50,6 +55,8 @@ DEALS = 8
 KEY_BITS = 1 << 28
 # Times that everybody is compared with one set per key, another one each time.
 ROUNDS = 3
+# More sets than this under one key are a crowd.
+CROWD = 32
 # The place of a key that is a single shingle: it counts for every pair.
 ANY_PLACE = -float(1 << 40)
 # What an entry under a key tells about its set.
@@ -246,6 +253,28 @@ def _may_match(percent: int):
     return may_match
 
 
+def _off_hub(percent: int):
+    """How a set differs from the hub: whether it is still similar, in how many shingles, and in which first.
+
+    Shingles that the hub lacks come first, as few other sets have them. Let two
+    similar sets meet at the first difference they share. The shared ones after it
+    must make up for all in which they may not differ, so it is an early one in both:
+    within ``(100 - percent) / percent`` of the set's size, or, where the set is
+    similar to the hub and the other is not, ``100 / (100 + percent)`` of its differences.
+    """
+
+    def off_hub(sets: pd.Series, hubs: pd.Series) -> pd.DataFrame:
+        rows = []
+        for own, hub in zip(sets, hubs):
+            apart = np.concatenate([np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)])
+            near = (100 + percent) * len(apart) <= (100 - percent) * (len(own) + len(hub))
+            first = -(-100 * len(apart) // (100 + percent)) if near else (100 - percent) * len(own) // percent + 1
+            rows.append((near, len(apart), apart[:first]))
+        return pd.DataFrame(rows, columns=["near", "apart", "first"])
+
+    return off_hub
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root``: the smallest node that the links ``a``, ``b`` lead to.
 
@@ -293,6 +322,13 @@ class SimilarityJoin:
             sent = context.broadcast(known)
         return sent
 
+    def _full_sets(self, keys: DataFrame) -> DataFrame:
+        """``key`` and ``set``: the shingles of the texts with these keys."""
+        sets = F.pandas_udf(_sets(self.words), "array<long>")
+        wanted = small_side(pin(keys.distinct().toDF("k")))
+        found = self.texts.join(wanted, F.col("key") == F.col("k")).dropDuplicates(["key"])
+        return pin(found.select("key", sets("bytes").alias("set")))
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a``, ``b`` (with set sizes ``na``, ``nb``) that are similar enough."""
         pairs = pairs.distinct()
@@ -304,11 +340,8 @@ class SimilarityJoin:
             .where(may_match("bits_a", "bits_b", F.col("na") + F.col("nb")))
             .select("a", "b", "na", "nb", "key_a", "key_b")
         )
-        # the full sets of the few that are left, from their texts
-        keys = close.select(F.col("key_a").alias("k")).union(close.select("key_b")).distinct()
-        sets = F.pandas_udf(_sets(self.words), "array<long>")
-        found = self.texts.join(small_side(pin(keys)), F.col("key") == F.col("k")).dropDuplicates(["key"])
-        found = pin(found.select("key", sets("bytes").alias("set")))
+        # the full sets of the few that are left
+        found = self._full_sets(close.select(F.col("key_a").alias("k")).union(close.select("key_b")))
         both = close.join(found.select(F.col("key").alias("key_a"), F.col("set").alias("set_a")), "key_a").join(
             found.select(F.col("key").alias("key_b"), F.col("set").alias("set_b")), "key_b"
         )
@@ -330,6 +363,39 @@ class SimilarityJoin:
         pairs = a.join(b, "join_key").where(can_match)
         return pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), F.col("n_a").alias("na"), F.col("n_b").alias("nb"))
 
+    def _across_crowds(self, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For the entries under the keys of crowds: links to hubs, and the other pairs that can be similar."""
+        # the fewer changes a version has, the more sets it meets under its keys
+        sizes = small_side(pin(crowds.groupBy("join_key").agg(F.count(F.lit(1)).alias("size"))))
+        best = crowds.join(sizes, "join_key").groupBy("set_id").agg(F.struct(F.sum("size"), "set_id").alias("best"))
+        # versions that share a change have keys without the text they come from; it is found over their other keys
+        for _ in range(2):
+            hubs = pin(crowds.join(small_side(pin(best)), "set_id").groupBy("join_key").agg(F.max("best").alias("best")))
+            best = crowds.join(small_side(hubs), "join_key").groupBy("set_id").agg(F.max("best").alias("best"))
+        hubs = small_side(pin(hubs.select("join_key", F.col("best.set_id").alias("hub"))))
+        members = pin(crowds.join(hubs, "join_key").select("hub", "set_id", "n", "root").distinct())
+        keys = self.cards.select("set_id", "key")
+        keys = pin(keys.join(small_side(pin(members.select("set_id").distinct())), "set_id"))
+        sets = pin(keys.join(self._full_sets(keys.select("key")), "key").select("set_id", "set"))
+        hub_sets = sets.join(small_side(pin(members.select(F.col("hub").alias("set_id")).distinct())), "set_id")
+        hub_sets = small_side(pin(hub_sets.select(F.col("set_id").alias("hub"), F.col("set").alias("hub_set"))))
+        off_hub = F.pandas_udf(_off_hub(self.percent), "near boolean, apart long, first array<long>")
+        told = members.join(sets, "set_id").join(hub_sets, "hub").withColumn("x", off_hub("set", "hub_set"))
+        told = pin(told.select("hub", "set_id", "n", "root", "x.*"))
+        links = told.where("near and set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
+
+        first = told.select("*", F.posexplode("first").alias("place", "shingle")).drop("first")
+        a, b = (first.select("hub", "shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "root", "near", "apart", "place")]) for s in "ab")
+        shared = F.least(F.col("apart_a") - F.col("place_a"), F.col("apart_b") - F.col("place_b"))
+        can_match = (
+            (F.col("set_id_a") < F.col("set_id_b"))
+            & (F.col("root_a") != F.col("root_b"))
+            & ~(F.col("near_a") & F.col("near_b"))
+            & ((100 + self.percent) * (F.col("apart_a") + F.col("apart_b") - 2 * shared) <= (100 - self.percent) * (F.col("n_a") + F.col("n_b")))
+        )
+        pairs = a.join(b, ["hub", "shingle"]).where(can_match)
+        return links, pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), F.col("n_a").alias("na"), F.col("n_b").alias("nb"))
+
     def _entries(self) -> DataFrame:
         """A row for each set and each of its keys that another set has too, and a few others."""
         keys = self.profiles.select("set_id", F.explode("keys").alias("join_key"))
@@ -363,7 +429,17 @@ class SimilarityJoin:
             named = entries.join(roots, F.col("set_id") == F.col("node"), "left")
             named = pin(named.select(*entries.columns, F.coalesce("root", "set_id").alias("root")))
             rest = pin(named.join(small_side(self._open(named, "root")), "join_key"))
-        links.append(self._verified(self._candidates(rest, rest).where("a < b")))
+        crowded = pin(rest.groupBy("join_key").count().where(F.col("count") > CROWD).select("join_key"))
+        # whoever is in a crowd meets others of it under small keys too
+        crowd = pin(rest.join(small_side(crowded), "join_key").select("set_id").distinct())
+        crowded = pin(rest.join(small_side(crowd), "set_id").select("join_key").distinct())
+        few = rest.join(small_side(crowded), "join_key", "left_anti")
+        pairs = self._candidates(few, few).where("a < b")
+        if not crowded.isEmpty():
+            to_hubs, others = self._across_crowds(rest.join(small_side(crowded), "join_key"))
+            links.append(to_hubs)
+            pairs = pairs.union(others)
+        links.append(self._verified(pairs))
         return reduce(DataFrame.union, links)
 
     @staticmethod

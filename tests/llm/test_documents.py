@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -97,6 +98,35 @@ def test_near_copies(docs, words, percent):
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found.collect()) == expected
 
 
+def test_versions_of_one_text_meet_only_if_they_differ_from_it_alike():
+    draw = np.random.default_rng(8)
+    hub = np.unique(draw.integers(-(2**63), 2**63, 150))
+    changes = draw.integers(-(2**63), 2**63, (6, 30))  # each of six families of versions has some changes in common
+    sets = []
+    for number in range(300):
+        own, alike = int(draw.integers(0, 12)), int(draw.integers(0, 20))
+        added = [changes[number % 6][:alike], draw.integers(-(2**63), 2**63, own)]
+        gone = np.concatenate([hub[number % 6 * 20 :][:alike], draw.choice(hub, own, replace=False)])
+        sets.append(np.unique(np.concatenate([np.setdiff1d(hub, gone), *added])))
+    told = jaccard_join._off_hub(85)(pd.Series(sets), pd.Series([hub] * len(sets)))
+    met = similar = 0
+    for i, (near_i, apart_i, first_i) in enumerate(told.itertuples(index=False)):
+        for j, (near_j, apart_j, first_j) in enumerate(told[:i].itertuples(index=False)):
+            if near_i and near_j:
+                continue
+            _, a, b = np.intersect1d(first_i, first_j, return_indices=True)
+            shared = np.minimum(apart_i - a, apart_j - b)
+            total = len(sets[i]) + len(sets[j])
+            meet = (185 * (apart_i + apart_j - 2 * shared) <= 15 * total).any()
+            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * both >= 85 * (total - both):
+                similar += 1
+                assert meet
+            met += meet
+    assert similar > 500
+    assert met < 5 * similar
+
+
 def test_similar_sets_share_a_key_with_frequent_shingles_too():
     draw = np.random.default_rng(3)
     classes = jaccard_join.SizeClasses(85)
