@@ -56,7 +56,7 @@ KEY_BITS = 1 << 28
 # Times that everybody is compared with one set per key, another one each time.
 ROUNDS = 3
 # More sets than this under one key are a crowd.
-CROWD = 32
+CROWD = 256
 # The place of a key that is a single shingle: it counts for every pair.
 ANY_PLACE = -float(1 << 40)
 # What an entry under a key tells about its set.
