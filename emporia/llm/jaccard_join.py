@@ -36,7 +36,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.common import BitFilter, pin, read, small_side
+from emporia.llm.common import BATCH, BitFilter, pin, read, settings, small_side
 from emporia.llm.repeated_text import text_key
 from emporia.llm.rolling_hash import StretchHashes, mix
 from emporia.session import stored
@@ -46,7 +46,8 @@ WORDS, PERCENT = 5, 80
 # A shingle in more documents than this counts as frequent, and so do the few others that
 # share its bit in a filter of fixed size. Any choice that is the same for all sets is right.
 FREQUENT = 16
-BUFFER = 1_000_000
+# Bytes of text hashed at once; the hashes take some fifty times as much memory.
+BUFFER = 250_000
 # Longer words are hashed by themselves: the running polynomial has known collisions there.
 LONG_WORD = 256
 # Ways to deal frequent shingles into parts, tried while a part comes out empty.
@@ -296,6 +297,12 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``key``, ``n_shingles`` and ``component_id`` of every document; see ``SimilarityJoin.groups``."""
+    with settings(docs.sparkSession, BATCH):
+        return SimilarityJoin(docs, words, percent).groups()
+
+
 class SimilarityJoin:
     """The join over one table of documents (``doc_id``, ``text``)."""
 
@@ -470,7 +477,7 @@ class SimilarityJoin:
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays."""
-    groups = pin(SimilarityJoin(docs, words, percent).groups())
+    groups = pin(near_copy_groups(docs, words, percent))
     copies = groups.where("n_shingles > 0 and not doc_id <=> component_id").select(F.col("key").alias("__key"))
     rest = docs.join(small_side(pin(copies.distinct())), text_key() == F.col("__key"), "left_anti")
     # rows that repeat the remaining document, id and text
@@ -486,4 +493,4 @@ def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of every document, with shingles of four words and a similarity of 0.85."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return SimilarityJoin(docs, words=4, percent=85).groups().select("doc_id", "n_shingles", "component_id")
+    return near_copy_groups(docs, words=4, percent=85).select("doc_id", "n_shingles", "component_id")

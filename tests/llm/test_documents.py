@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from emporia.llm import jaccard_join, mixing, packing, quality_rules, repeated_text
@@ -246,3 +247,23 @@ def test_stages_keep_the_columns_and_bear_an_empty_table(spark, docs, tmp_path):
             assert out.columns == extra.columns
             assert out.count() <= 3 * extra.count()
     assert corpus_pipeline.STAGES[-1][1](spark, extra.limit(0), "").count() == 0
+
+
+def test_workers_get_long_tables_in_small_batches(spark, monkeypatch):
+    profiles = jaccard_join._profiles
+
+    def watched(*args):
+        def watch(batches):
+            for batch in batches:
+                size = sum(map(len, batch["bytes"]))
+                if size > 5_000_000:
+                    raise ValueError(f"{size} bytes at once")
+                yield batch
+
+        return lambda batches: profiles(*args)(watch(batches))
+
+    monkeypatch.setattr(jaccard_join, "_profiles", watched)
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.concat("id", F.lit(" word ")), 400).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert jaccard_join.near_copy_groups(docs).where("doc_id = component_id").count() == 3000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
