@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.common import pin, read, small_side
+from emporia.llm.common import BATCH, pin, read, settings, small_side
 from emporia.llm.rolling_hash import StretchHashes
 
 WINDOW = 200
@@ -188,7 +188,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     included, and what repeats is judged on the texts as they came. A null text
     counts as empty.
     """
-    spans = small_side(pin(repeated_spans(docs))).withColumnRenamed("key", "__key")
+    with settings(docs.sparkSession, BATCH):
+        spans = pin(repeated_spans(docs))
+    spans = small_side(spans).withColumnRenamed("key", "__key")
     found = docs.join(spans, text_key() == F.col("__key"), "left").drop("__key")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     removed = F.coalesce("removed", F.array().cast("array<long>"))
